@@ -1,0 +1,28 @@
+"""Reference SQL of the jobs, for checking them against an independent engine.
+
+Each `sql/<job>.sql` file states in DuckDB SQL what one job returns, over
+views named after the delivered tables (`bene_2008`, ..., `drug_events`).
+It continues `sql/staged_views.sql`, which types the tables the same way
+staging does, so one file gives a complete query.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+PREFIX = "staged_views"
+
+
+def staged_views() -> str:
+    """The shared `WITH` list that every reference query continues."""
+    return (SQL_DIR / f"{PREFIX}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """Complete DuckDB query text of job `name`."""
+    return staged_views() + "\n" + (SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX)

@@ -1,0 +1,4 @@
+-- Reference result of the age at index query (DuckDB), continuing staged_views.sql.
+SELECT bene_id, index_dt,
+       CAST(floor(date_diff('day', birth_dt, index_dt) / 365.25) AS INTEGER) AS age_at_index
+FROM step7

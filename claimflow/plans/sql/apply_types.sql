@@ -1,0 +1,2 @@
+-- Reference result of the apply types query (DuckDB), continuing staged_views.sql.
+SELECT bene_id, birth_dt, sex, part_a_months, cc_depression FROM stg_bene WHERE year = 2010

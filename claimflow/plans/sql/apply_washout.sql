@@ -1,0 +1,2 @@
+-- Reference result of the apply washout query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step6

@@ -1,0 +1,2 @@
+-- Reference result of the assign index date query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step5

@@ -1,0 +1,3 @@
+-- Reference result of the attach year covariates query (DuckDB), continuing staged_views.sql.
+SELECT c.bene_id, c.index_dt, b.cc_depression AS cms_depression_flag_2009
+FROM step7 c LEFT JOIN stg_bene b ON b.bene_id = c.bene_id AND b.year = 2009

@@ -1,0 +1,11 @@
+-- Reference result of the attrition counts query (DuckDB), continuing staged_views.sql.
+, steps AS (
+    SELECT 1 AS step, 'Beneficiaries with a 2009 record' AS criterion, (SELECT count(*) FROM step1) AS n_remaining
+    UNION ALL SELECT 2 AS step, 'Aged 65 or older on Jan 1, 2009' AS criterion, (SELECT count(*) FROM step2) AS n_remaining
+    UNION ALL SELECT 3 AS step, 'Continuous Part A, B, and D coverage in 2008-2009' AS criterion, (SELECT count(*) FROM step3) AS n_remaining
+    UNION ALL SELECT 4 AS step, 'Fee-for-service only (no HMO months) in 2008-2009' AS criterion, (SELECT count(*) FROM step4) AS n_remaining
+    UNION ALL SELECT 5 AS step, 'Depression diagnosis in 2009 (index date = first)' AS criterion, (SELECT count(*) FROM step5) AS n_remaining
+    UNION ALL SELECT 6 AS step, 'New diagnosis: none in the prior 365 days' AS criterion, (SELECT count(*) FROM step6) AS n_remaining
+    UNION ALL SELECT 7 AS step, 'Alive on the index date' AS criterion, (SELECT count(*) FROM step7) AS n_remaining
+)
+SELECT CAST(step AS INTEGER) AS step, criterion, CAST(n_remaining AS BIGINT) AS n_remaining FROM steps

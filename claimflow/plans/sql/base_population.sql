@@ -1,0 +1,2 @@
+-- Reference result of the base population query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step1

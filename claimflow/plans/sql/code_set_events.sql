@@ -1,0 +1,2 @@
+-- Reference result of the code set events query (DuckDB), continuing staged_views.sql.
+SELECT * FROM dep_events

@@ -1,0 +1,2 @@
+-- Reference result of the death dates query (DuckDB), continuing staged_views.sql.
+SELECT * FROM deaths

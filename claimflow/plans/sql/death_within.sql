@@ -1,0 +1,3 @@
+-- Reference result of the death within query (DuckDB), continuing staged_views.sql.
+SELECT bene_id, index_dt, coalesce(death_dt IS NOT NULL AND death_dt <= index_dt + 365, false) AS died_1y
+FROM step7

@@ -1,0 +1,3 @@
+-- Reference result of the dq bene after death query (DuckDB), continuing staged_views.sql.
+SELECT 'bene: record in a year after death' AS check_name, CAST((SELECT count(*) FROM stg_bene b JOIN deaths d ON d.bene_id = b.bene_id WHERE b.year > year(d.death_dt)) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_bene) AS BIGINT) AS n_records

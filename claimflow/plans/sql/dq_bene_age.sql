@@ -1,0 +1,3 @@
+-- Reference result of the dq bene age query (DuckDB), continuing staged_views.sql.
+SELECT 'bene: implausible age (<0 or >110 on Jan 1 of file year)' AS check_name, CAST((SELECT count(*) FILTER (WHERE year - year(birth_dt) < 0 OR year - year(birth_dt) > 110) FROM stg_bene) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_bene) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq bene birth date query (DuckDB), continuing staged_views.sql.
+SELECT 'bene: unparseable or missing birth date' AS check_name, CAST((SELECT count(*) FILTER (WHERE birth_dt IS NULL) FROM stg_bene) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_bene) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq bene coverage months query (DuckDB), continuing staged_views.sql.
+SELECT 'bene: coverage months outside 0-12' AS check_name, CAST((SELECT count(*) FILTER (WHERE part_a_months NOT BETWEEN 0 AND 12 OR part_d_months NOT BETWEEN 0 AND 12) FROM stg_bene) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_bene) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq bene duplicates query (DuckDB), continuing staged_views.sql.
+SELECT 'bene: duplicate beneficiary-year rows' AS check_name, CAST((SELECT count(*) - count(DISTINCT (bene_id, year)) FROM stg_bene) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_bene) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq inpatient after death query (DuckDB), continuing staged_views.sql.
+SELECT 'inpatient: claim after beneficiary death' AS check_name, CAST((SELECT count(*) FROM stg_inpatient i JOIN deaths d ON d.bene_id = i.bene_id WHERE i.from_dt > d.death_dt) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_inpatient) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq inpatient date order query (DuckDB), continuing staged_views.sql.
+SELECT 'inpatient: claim end before start' AS check_name, CAST((SELECT count(*) FILTER (WHERE thru_dt < from_dt) FROM stg_inpatient) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_inpatient) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq inpatient duplicates query (DuckDB), continuing staged_views.sql.
+SELECT 'inpatient: duplicate claim id + segment' AS check_name, CAST((SELECT count(*) - count(DISTINCT (clm_id, segment)) FROM stg_inpatient) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_inpatient) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq inpatient orphans query (DuckDB), continuing staged_views.sql.
+SELECT 'inpatient: beneficiary missing from summary file' AS check_name, CAST((SELECT count(*) FROM stg_inpatient i WHERE i.bene_id IS NULL OR i.bene_id NOT IN (SELECT bene_id FROM stg_bene WHERE bene_id IS NOT NULL)) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_inpatient) AS BIGINT) AS n_records

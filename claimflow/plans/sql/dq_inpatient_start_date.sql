@@ -1,0 +1,3 @@
+-- Reference result of the dq inpatient start date query (DuckDB), continuing staged_views.sql.
+SELECT 'inpatient: missing or unparseable claim start date' AS check_name, CAST((SELECT count(*) FILTER (WHERE from_dt IS NULL) FROM stg_inpatient) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_inpatient) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq inpatient uncovered query (DuckDB), continuing staged_views.sql.
+SELECT 'inpatient: claim year without Part A coverage' AS check_name, CAST((SELECT count(*) FROM stg_inpatient i JOIN stg_bene b ON b.bene_id = i.bene_id AND b.year = year(i.from_dt) WHERE b.part_a_months = 0) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_inpatient) AS BIGINT) AS n_records

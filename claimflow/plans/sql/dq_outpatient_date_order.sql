@@ -1,0 +1,3 @@
+-- Reference result of the dq outpatient date order query (DuckDB), continuing staged_views.sql.
+SELECT 'outpatient: claim end before start' AS check_name, CAST((SELECT count(*) FILTER (WHERE thru_dt < from_dt) FROM stg_outpatient) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_outpatient) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq outpatient start date query (DuckDB), continuing staged_views.sql.
+SELECT 'outpatient: missing or unparseable claim start date' AS check_name, CAST((SELECT count(*) FILTER (WHERE from_dt IS NULL) FROM stg_outpatient) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_outpatient) AS BIGINT) AS n_records

@@ -1,0 +1,3 @@
+-- Reference result of the dq pde after death query (DuckDB), continuing staged_views.sql.
+SELECT 'pde: fill after beneficiary death' AS check_name, CAST((SELECT count(*) FROM stg_pde p JOIN deaths d ON d.bene_id = p.bene_id WHERE p.fill_dt > d.death_dt) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_pde) AS BIGINT) AS n_records

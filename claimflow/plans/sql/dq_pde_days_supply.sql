@@ -1,0 +1,3 @@
+-- Reference result of the dq pde days supply query (DuckDB), continuing staged_views.sql.
+SELECT 'pde: days supply missing, zero, or > 365' AS check_name, CAST((SELECT count(*) FILTER (WHERE days_supply IS NULL OR days_supply <= 0 OR days_supply > 365) FROM stg_pde) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_pde) AS BIGINT) AS n_records

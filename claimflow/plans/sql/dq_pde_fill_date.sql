@@ -1,0 +1,3 @@
+-- Reference result of the dq pde fill date query (DuckDB), continuing staged_views.sql.
+SELECT 'pde: missing or unparseable fill date' AS check_name, CAST((SELECT count(*) FILTER (WHERE fill_dt IS NULL) FROM stg_pde) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_pde) AS BIGINT) AS n_records

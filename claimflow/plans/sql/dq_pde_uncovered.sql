@@ -1,0 +1,3 @@
+-- Reference result of the dq pde uncovered query (DuckDB), continuing staged_views.sql.
+SELECT 'pde: fill in a year without Part D coverage' AS check_name, CAST((SELECT count(*) FROM stg_pde p JOIN stg_bene b ON b.bene_id = p.bene_id AND b.year = year(p.fill_dt) WHERE b.part_d_months = 0) AS BIGINT) AS n_flagged,
+       CAST((SELECT count(*) FROM stg_pde) AS BIGINT) AS n_records

@@ -1,0 +1,7 @@
+-- Reference result of the ingest raw release query (DuckDB), continuing staged_views.sql.
+SELECT table_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_columns AS INTEGER) AS n_columns FROM (
+    SELECT 'raw_bene' AS table_name, (SELECT count(*) FROM raw_bene) AS n_rows, 24 AS n_columns
+    UNION ALL SELECT 'raw_inpatient', (SELECT count(*) FROM inpatient_claims), 21
+    UNION ALL SELECT 'raw_outpatient', (SELECT count(*) FROM outpatient_claims), 21
+    UNION ALL SELECT 'raw_pde', (SELECT count(*) FROM drug_events), 8
+)

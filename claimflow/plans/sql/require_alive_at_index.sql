@@ -1,0 +1,2 @@
+-- Reference result of the require alive at index query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step7

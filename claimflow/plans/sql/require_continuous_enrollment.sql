@@ -1,0 +1,2 @@
+-- Reference result of the require continuous enrollment query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step3

@@ -1,0 +1,2 @@
+-- Reference result of the require fee for service query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step4

@@ -1,0 +1,2 @@
+-- Reference result of the require min age query (DuckDB), continuing staged_views.sql.
+SELECT * FROM step2

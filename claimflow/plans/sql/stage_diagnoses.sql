@@ -1,0 +1,2 @@
+-- Reference result of the stage diagnoses query (DuckDB), continuing staged_views.sql.
+SELECT * FROM claim_dx

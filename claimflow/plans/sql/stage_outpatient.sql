@@ -1,0 +1,2 @@
+-- Reference result of the stage outpatient query (DuckDB), continuing staged_views.sql.
+SELECT * FROM stg_outpatient

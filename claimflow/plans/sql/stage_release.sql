@@ -1,0 +1,8 @@
+-- Reference result of the stage release query (DuckDB), continuing staged_views.sql.
+SELECT table_name, CAST(n_rows AS BIGINT) AS n_rows FROM (
+    SELECT 'stg_bene' AS table_name, (SELECT count(*) FROM stg_bene) AS n_rows
+    UNION ALL SELECT 'stg_inpatient', (SELECT count(*) FROM stg_inpatient)
+    UNION ALL SELECT 'stg_outpatient', (SELECT count(*) FROM stg_outpatient)
+    UNION ALL SELECT 'stg_pde', (SELECT count(*) FROM stg_pde)
+    UNION ALL SELECT 'stg_claim_dx', (SELECT count(*) FROM claim_dx)
+)

@@ -1,0 +1,12 @@
+-- Reference result of the stream quality counts query (DuckDB), continuing staged_views.sql.
+, seven AS (
+    SELECT 'inpatient: missing or unparseable claim start date' AS check_name, (SELECT count(*) FILTER (WHERE from_dt IS NULL) FROM stg_inpatient) AS n_flagged, (SELECT count(*) FROM stg_inpatient) AS n_records
+    UNION ALL SELECT 'inpatient: claim end before start' AS check_name, (SELECT count(*) FILTER (WHERE thru_dt < from_dt) FROM stg_inpatient) AS n_flagged, (SELECT count(*) FROM stg_inpatient) AS n_records
+    UNION ALL SELECT 'outpatient: missing or unparseable claim start date' AS check_name, (SELECT count(*) FILTER (WHERE from_dt IS NULL) FROM stg_outpatient) AS n_flagged, (SELECT count(*) FROM stg_outpatient) AS n_records
+    UNION ALL SELECT 'outpatient: claim end before start' AS check_name, (SELECT count(*) FILTER (WHERE thru_dt < from_dt) FROM stg_outpatient) AS n_flagged, (SELECT count(*) FROM stg_outpatient) AS n_records
+    UNION ALL SELECT 'pde: missing or unparseable fill date' AS check_name, (SELECT count(*) FILTER (WHERE fill_dt IS NULL) FROM stg_pde) AS n_flagged, (SELECT count(*) FROM stg_pde) AS n_records
+    UNION ALL SELECT 'pde: days supply missing, zero, or > 365' AS check_name, (SELECT count(*) FILTER (WHERE days_supply IS NULL OR days_supply <= 0 OR days_supply > 365) FROM stg_pde) AS n_flagged, (SELECT count(*) FROM stg_pde) AS n_records
+    UNION ALL SELECT 'inpatient: duplicate claim id + segment' AS check_name, (SELECT count(*) - count(DISTINCT (clm_id, segment)) FROM stg_inpatient) AS n_flagged, (SELECT count(*) FROM stg_inpatient) AS n_records
+)
+SELECT check_name, CAST(n_flagged AS BIGINT) AS n_flagged, CAST(n_records AS BIGINT) AS n_records
+FROM seven

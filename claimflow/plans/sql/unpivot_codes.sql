@@ -1,0 +1,9 @@
+-- Reference result of the unpivot codes query (DuckDB), continuing staged_views.sql.
+, op_long AS (
+    SELECT o.desynpuf_id, o.clm_id, o.clm_from_dt, CAST(p.pos AS INTEGER) AS dx_position,
+           [o.icd9_dgns_cd_1, o.icd9_dgns_cd_2, o.icd9_dgns_cd_3, o.icd9_dgns_cd_4,
+            o.icd9_dgns_cd_5, o.icd9_dgns_cd_6, o.icd9_dgns_cd_7, o.icd9_dgns_cd_8,
+            o.icd9_dgns_cd_9, o.icd9_dgns_cd_10][p.pos] AS icd9
+    FROM outpatient_claims o CROSS JOIN range(1, 11) p(pos)
+)
+SELECT * FROM op_long WHERE icd9 IS NOT NULL AND icd9 <> ''

@@ -1,0 +1,17 @@
+-- Reference result of the write tables query (DuckDB), continuing staged_views.sql.
+, distinct_counts AS (
+    SELECT 'stg_bene' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM stg_bene)) AS n_distinct_rows
+    UNION ALL SELECT 'stg_inpatient', (SELECT count(*) FROM (SELECT DISTINCT * FROM stg_inpatient))
+    UNION ALL SELECT 'stg_outpatient', (SELECT count(*) FROM (SELECT DISTINCT * FROM stg_outpatient))
+    UNION ALL SELECT 'stg_pde', (SELECT count(*) FROM (SELECT DISTINCT * FROM stg_pde))
+    UNION ALL SELECT 'stg_claim_dx', (SELECT count(*) FROM (SELECT DISTINCT * FROM claim_dx))
+),
+row_counts AS (
+    SELECT 'stg_bene' AS table_name, (SELECT count(*) FROM stg_bene) AS n_rows
+    UNION ALL SELECT 'stg_inpatient', (SELECT count(*) FROM stg_inpatient)
+    UNION ALL SELECT 'stg_outpatient', (SELECT count(*) FROM stg_outpatient)
+    UNION ALL SELECT 'stg_pde', (SELECT count(*) FROM stg_pde)
+    UNION ALL SELECT 'stg_claim_dx', (SELECT count(*) FROM claim_dx)
+)
+SELECT r.table_name, CAST(r.n_rows AS BIGINT) AS n_rows, CAST(d.n_distinct_rows AS BIGINT) AS n_distinct_rows
+FROM row_counts r JOIN distinct_counts d USING (table_name)
