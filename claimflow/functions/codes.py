@@ -48,11 +48,26 @@ CHARLSON_HIERARCHY = (
 )
 
 
+def _values(spark: SparkSession, rows, columns: str) -> DataFrame:
+    """A small constant table as a SQL VALUES relation (planned locally)."""
+    def lit(v):
+        return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+    body = ", ".join("(" + ", ".join(lit(v) for v in row) + ")" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {body} AS t({columns})")
+
+
 def code_items(spark: SparkSession, conditions=CHARLSON_CONDITIONS) -> DataFrame:
     """One row per (condition, weight, item) of a code list, items unexpanded."""
     rows = [(name, int(weight), item)
             for name, weight, items in conditions for item in items.split()]
-    return spark.createDataFrame(rows, "condition string, weight bigint, item string")
+    return _values(spark, rows, "condition, weight, item").selectExpr(
+        "condition", "CAST(weight AS BIGINT) AS weight", "item")
+
+
+def prefix_lengths(conditions=CHARLSON_CONDITIONS) -> tuple[int, ...]:
+    """Distinct prefix lengths of a code list (a range item has its `lo` width)."""
+    return tuple(sorted({len(item.split("-")[0])
+                         for _, _, items in conditions for item in items.split()}))
 
 
 def expand_code_ranges(items: DataFrame, item_col: str = "item",
@@ -80,4 +95,4 @@ def charlson_codes(spark: SparkSession) -> DataFrame:
 
 def charlson_hierarchy(spark: SparkSession) -> DataFrame:
     """Severity pairs `milder`, `severe`: the milder form is dropped when both occur."""
-    return spark.createDataFrame(list(CHARLSON_HIERARCHY), "milder string, severe string")
+    return _values(spark, CHARLSON_HIERARCHY, "milder, severe")

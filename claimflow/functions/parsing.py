@@ -1,9 +1,12 @@
-"""Typing rules for raw release text, as native Spark column expressions.
+"""Typing rules for raw release text, as Spark SQL expressions.
 
-Every function maps a text column to a typed column and never fails: text
-that does not satisfy the rule becomes NULL, so a bad value is counted by
-the quality rules instead of stopping the job. All rules behave the same
-with ANSI mode on or off.
+Every rule maps a text column to a typed value and never fails: text that
+does not satisfy the rule becomes NULL, so a bad value is counted by the
+quality rules instead of stopping the job. All rules behave the same with
+ANSI mode on or off.
+
+Each rule is written once as SQL expression text (`*_sql`), which lets a
+whole table be typed in one `selectExpr`; the Column forms wrap that text.
 """
 
 from __future__ import annotations
@@ -19,45 +22,72 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def parse_yyyymmdd(c: Column | str) -> Column:
+
+def yyyymmdd_sql(c: str) -> str:
     """`YYYYMMDD` text to a date.
 
     Surrounding spaces are ignored; anything other than eight digits naming
     a real calendar day (7-digit text, `2009XXXX`, `20090231`) is NULL.
     """
-    text = F.trim(_col(c))
-    return F.when(text.rlike(EIGHT_DIGITS), F.try_to_date(text, "yyyyMMdd"))
+    t = f"trim({c})"
+    return f"CASE WHEN {t} RLIKE {_sql_str(EIGHT_DIGITS)} THEN try_to_date({t}, 'yyyyMMdd') END"
 
 
-def parse_number(c: Column | str) -> Column:
+def number_sql(c: str) -> str:
     """Numeric text to a double; empty or non-numeric text is NULL."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+    t = f"trim({c})"
+    return f"CASE WHEN {t} RLIKE {_sql_str(NUMERIC_TEXT)} THEN try_cast({t} AS DOUBLE) END"
 
 
-def parse_whole_number(c: Column | str) -> Column:
+def whole_number_sql(c: str) -> str:
     """Numeric text rounded half away from zero to an int.
 
     `12.0` is 12, `7.5` is 8, `-30` is -30; non-numeric text and values
     outside the int range are NULL.
     """
-    return F.round(parse_number(c)).try_cast("int")
+    return f"try_cast(round({number_sql(c)}) AS INT)"
 
 
-def flag_is_one(c: Column | str) -> Column:
+def flag_sql(c: str) -> str:
     """Chronic-condition flag: true for exactly `1`, NULL for NULL, else false."""
-    return _col(c) == F.lit("1")
+    return f"({c} = '1')"
 
 
-def code_label(c: Column | str, mapping: Mapping[str, str]) -> Column:
+def label_sql(c: str, mapping: Mapping[str, str]) -> str:
     """Exact-text code to label lookup; unknown codes are NULL."""
-    col = _col(c)
-    out = None
-    for code, label in mapping.items():
-        out = (F.when(col == F.lit(code), F.lit(label)) if out is None
-               else out.when(col == F.lit(code), F.lit(label)))
-    return out if out is not None else F.lit(None).cast("string")
+    if not mapping:
+        return "CAST(NULL AS STRING)"
+    whens = " ".join(f"WHEN {c} = {_sql_str(k)} THEN {_sql_str(v)}" for k, v in mapping.items())
+    return f"CASE {whens} END"
+
+
+def _expr(sql_of, c: str, *args) -> Column:
+    """The rule applied to the column named `c`."""
+    return F.expr(sql_of(quote_ident(c), *args))
+
+
+def parse_yyyymmdd(c: str) -> Column:
+    return _expr(yyyymmdd_sql, c)
+
+
+def parse_number(c: str) -> Column:
+    return _expr(number_sql, c)
+
+
+def parse_whole_number(c: str) -> Column:
+    return _expr(whole_number_sql, c)
+
+
+def flag_is_one(c: str) -> Column:
+    return _expr(flag_sql, c)
+
+
+def code_label(c: str, mapping: Mapping[str, str]) -> Column:
+    return _expr(label_sql, c, mapping)

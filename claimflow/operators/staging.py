@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import (
-    code_label,
-    flag_is_one,
-    parse_number,
-    parse_whole_number,
+    flag_sql,
+    label_sql,
+    number_sql,
     parse_yyyymmdd,
+    quote_ident,
+    whole_number_sql,
+    yyyymmdd_sql,
 )
 
 TEXT, DATE, INT, DOUBLE, MAP, FLAG = "text", "date", "int", "double", "map", "flag"
@@ -37,30 +39,31 @@ class ColumnSpec:
     labels: Mapping[str, str] = field(default_factory=dict)
 
 
-def typed_column(spec: ColumnSpec):
-    src = F.col(spec.source)
+def typed_sql(spec: ColumnSpec) -> str:
+    """SQL expression text typing one column by its spec."""
+    src = quote_ident(spec.source)
     if spec.kind == TEXT:
-        out = src.cast("string")
+        out = f"CAST({src} AS STRING)"
     elif spec.kind == DATE:
-        out = parse_yyyymmdd(src)
+        out = yyyymmdd_sql(src)
     elif spec.kind == INT:
-        out = parse_whole_number(src)
+        out = whole_number_sql(src)
     elif spec.kind == DOUBLE:
-        out = parse_number(src)
+        out = number_sql(src)
     elif spec.kind == MAP:
-        out = code_label(src, spec.labels)
+        out = label_sql(src, spec.labels)
     elif spec.kind == FLAG:
-        out = flag_is_one(src)
+        out = flag_sql(src)
     elif spec.kind == CAST_INT:
-        out = src.cast("int")
+        out = f"CAST({src} AS INT)"
     else:
         raise ValueError(f"unknown column kind {spec.kind!r}")
-    return out.alias(spec.target)
+    return f"{out} AS {quote_ident(spec.target)}"
 
 
 def apply_types(raw: DataFrame, spec: Sequence[ColumnSpec]) -> DataFrame:
     """Rename and type a text table by `spec` in a single projection."""
-    return raw.select(*[typed_column(s) for s in spec])
+    return raw.selectExpr(*[typed_sql(s) for s in spec])
 
 
 BENE_SPEC = (

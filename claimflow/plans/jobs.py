@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions.codes import charlson_codes, charlson_hierarchy
+from claimflow.functions.codes import charlson_codes, charlson_hierarchy, prefix_lengths
 from claimflow.operators import cohort as C
 from claimflow.operators import comorbidity as K
 from claimflow.operators import outcomes as O
@@ -265,7 +265,8 @@ def _final_step(spark: SparkSession, release_dir: str, study: S.Study = S.DEPRES
 
 def baseline_conditions(spark: SparkSession, release_dir: str) -> DataFrame:
     staged, final = _final_step(spark, release_dir)
-    return K.baseline_conditions(final, staged["stg_claim_dx"], charlson_codes(spark))
+    return K.baseline_conditions(final, staged["stg_claim_dx"], charlson_codes(spark),
+                                 lengths=prefix_lengths())
 
 
 def comorbidity_score(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -277,7 +278,8 @@ def population_comorbidity(spark: SparkSession, release_dir: str) -> DataFrame:
     staged = _staged(spark, release_dir)
     return K.population_comorbidity(staged["stg_bene"], staged["stg_claim_dx"],
                                     charlson_codes(spark), charlson_hierarchy(spark),
-                                    year=2009, index_date=dt.date(2010, 1, 1))
+                                    year=2009, index_date=dt.date(2010, 1, 1),
+                                    lengths=prefix_lengths())
 
 
 # Cohort steps.

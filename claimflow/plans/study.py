@@ -18,7 +18,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.functions.codes import DEPRESSION_PREFIXES, charlson_codes, charlson_hierarchy
+from claimflow.functions.codes import (
+    DEPRESSION_PREFIXES,
+    charlson_codes,
+    charlson_hierarchy,
+    prefix_lengths,
+)
 from claimflow.operators import cohort as C
 from claimflow.operators import comorbidity as K
 from claimflow.operators import outcomes as O
@@ -98,7 +103,8 @@ def final_cohort_outputs(spark: SparkSession, staged: Mapping[str, DataFrame],
                          final_step: DataFrame, study: Study = DEPRESSION_STUDY) -> dict:
     """Baseline conditions, Charlson score and the analysis cohort of a final step."""
     conditions = K.baseline_conditions(final_step, staged["stg_claim_dx"],
-                                       charlson_codes(spark), study.baseline_days)
+                                       charlson_codes(spark), study.baseline_days,
+                                       prefix_lengths())
     score = K.comorbidity_score(conditions, charlson_hierarchy(spark))
     cohort = O.analysis_cohort(final_step, staged["stg_bene"], staged["stg_inpatient"], score,
                                study.index_year, study.followup_days, study.covariates)
@@ -115,22 +121,11 @@ def release_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
                      staged["stg_pde"], staged["stg_claim_dx"])
 
 
-def _write_layer(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
-                 on_written: Callable[[str], None] | None, parallel: int) -> dict:
-    def one(name: str) -> str:
-        write_tables({name: tables[name]}, out_dir)
-        return name
-
-    _run_all(one, list(tables), on_written, parallel)
-    return {name: read_table(spark, out_dir, name) for name in tables}
-
-
 def _run_all(task: Callable[[str], str], names: list[str],
              on_done: Callable[[str], None] | None, parallel: int) -> None:
     """Run `task` per name, as concurrent Spark jobs when `parallel` > 1."""
     if parallel <= 1 or len(names) <= 1:
-        results = map(task, names)
-        for name in results:
+        for name in map(task, names):
             if on_done:
                 on_done(name)
         return
@@ -140,9 +135,51 @@ def _run_all(task: Callable[[str], str], names: list[str],
                 on_done(name)
 
 
+class _Writer:
+    """Writes one layer of outputs concurrently and reads tables back."""
+
+    def __init__(self, spark: SparkSession, out_dir: str,
+                 on_written: Callable[[str], None] | None, parallel: int):
+        self.spark, self.out_dir = spark, out_dir
+        self.on_written, self.parallel = on_written, parallel
+
+    def layer(self, tables: Mapping[str, DataFrame],
+              reports: Mapping[str, DataFrame] | None = None,
+              actions: Mapping[str, Callable[[], object]] | None = None) -> dict:
+        """Write `tables` and `reports` and run `actions`, all concurrently.
+
+        Returns the tables as read back from storage and the actions' results.
+        """
+        reports, actions = reports or {}, actions or {}
+        results: dict[str, object] = {}
+
+        def one(key: str) -> str:
+            kind, name = key.split(":", 1)
+            if kind == "table":
+                write_tables({name: tables[name]}, self.out_dir)
+            elif kind == "report":
+                write_reports({name: reports[name]}, f"{self.out_dir}/{REPORTS_FOLDER}")
+            else:
+                results[name] = actions[name]()
+            return key
+
+        keys = ([f"action:{n}" for n in actions] + [f"table:{n}" for n in tables]
+                + [f"report:{n}" for n in reports])
+
+        def done(key: str) -> None:
+            kind, name = key.split(":", 1)
+            if kind != "action" and self.on_written:
+                self.on_written(name)
+
+        _run_all(one, keys, done, self.parallel)
+        back = {name: read_table(self.spark, self.out_dir, name, df.schema)
+                for name, df in tables.items()}
+        return {**back, **results}
+
+
 def run_study(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str,
               study: Study = DEPRESSION_STUDY, on_written: Callable[[str], None] | None = None,
-              parallel: int = 4, with_reports: bool = True) -> DataFrame:
+              parallel: int = 8, with_reports: bool = True) -> DataFrame:
     """Raw tables to the 24 study tables under `out_dir` and four reports under
     `out_dir/reports`.
 
@@ -150,50 +187,41 @@ def run_study(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str,
     only report; whatever they flag, the job continues. `on_written` is
     called with each output's name once it is committed.
     """
-    raw_t = _write_layer(spark, dict(raw), out_dir, on_written, parallel)
-    staged = _write_layer(spark, stage_release(raw_t), out_dir, on_written, parallel)
+    w = _Writer(spark, out_dir, on_written, parallel)
+    no_reports: dict[str, DataFrame] = {}
 
-    events = C.code_set_events(staged["stg_claim_dx"], study.prefixes)
-    layer3 = {
-        "dq_checks": quality_checks(staged),
-        "charlson_codes": charlson_codes(spark),
-        "charlson_hierarchy": charlson_hierarchy(spark),
-        "dep_dx": events,
-    }
-    l3 = _write_layer(spark, layer3, out_dir, on_written, parallel)
+    # Raw and staged layers both read the delivered files.
+    first = w.layer({**raw, **stage_release(raw),
+                     "charlson_codes": charlson_codes(spark),
+                     "charlson_hierarchy": charlson_hierarchy(spark)})
+    staged = {name: first[name] for name in STAGED_TABLES}
 
     # The criterion flags feed seven step tables and the attrition counts;
-    # a reliable checkpoint computes them once.
-    flags = study_flags(staged, study, events=l3["dep_dx"]).checkpoint()
+    # a reliable checkpoint computes them once, next to the quality checks.
+    events = C.code_set_events(staged["stg_claim_dx"], study.prefixes)
+    second = w.layer(
+        {"dq_checks": quality_checks(staged), "dep_dx": events},
+        {"table_profile": release_profile(staged)} if with_reports else no_reports,
+        {"flags": lambda: study_flags(staged, study).checkpoint()})
+    flags = second["flags"]
+
     steps = {name: C.cohort_step(flags, k) for k, name in enumerate(STEP_TABLES, start=1)}
     steps["attrition"] = C.attrition_counts(flags, study.step_labels)
-    l4 = _write_layer(spark, steps, out_dir, on_written, parallel)
-
-    codes = l3["charlson_codes"]
-    conditions = K.baseline_conditions(l4["c7_alive"], staged["stg_claim_dx"], codes,
-                                       study.baseline_days)
-    l5 = _write_layer(spark, {"baseline_conditions": conditions}, out_dir, on_written, 1)
-    score = K.comorbidity_score(l5["baseline_conditions"], l3["charlson_hierarchy"])
-    l6 = _write_layer(spark, {"charlson": score}, out_dir, on_written, 1)
-    cohort = O.analysis_cohort(l4["c7_alive"], staged["stg_bene"], staged["stg_inpatient"],
-                               l6["charlson"], study.index_year, study.followup_days,
-                               study.covariates)
-    l7 = _write_layer(spark, {"cohort": cohort}, out_dir, on_written, 1)
+    steps["baseline_conditions"] = K.baseline_conditions(
+        C.cohort_step(flags, 7), staged["stg_claim_dx"], first["charlson_codes"],
+        study.baseline_days, prefix_lengths())
+    third = w.layer(steps, {"data_quality": second["dq_checks"]} if with_reports else no_reports)
+
+    score = K.comorbidity_score(third["baseline_conditions"], first["charlson_hierarchy"])
+    cohort = O.analysis_cohort(third["c7_alive"], staged["stg_bene"], staged["stg_inpatient"],
+                               score, study.index_year, study.followup_days, study.covariates)
+    fourth = w.layer(
+        {"charlson": score, "cohort": cohort},
+        {"attrition": C.attrition_report(third["attrition"])} if with_reports else no_reports)
 
     if with_reports:
-        reports = {
-            "table_profile": release_profile(staged),
-            "data_quality": l3["dq_checks"],
-            "attrition": C.attrition_report(l4["attrition"]),
-            "table1": R.table_one(l7["cohort"]),
-        }
-
-        def one(name: str) -> str:
-            write_reports({name: reports[name]}, f"{out_dir}/{REPORTS_FOLDER}")
-            return name
-
-        _run_all(one, list(reports), on_written, parallel)
-    return l7["cohort"]
+        w.layer({}, {"table1": R.table_one(fourth["cohort"])})
+    return fourth["cohort"]
 
 
 def run_study_from_release(spark: SparkSession, release_dir: str, out_dir: str,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from claimflow.functions.parsing import quote_ident
+
 BENE_YEARS = (2008, 2009, 2010)
 
 # Release file names per raw table. The yearly beneficiary files are keyed
@@ -28,6 +30,31 @@ CSV_RELEASE_FILES = {
     "outpatient": "DE1_0_2008_to_2010_Outpatient_Claims_Sample_{sample}.csv",
     "pde": "DE1_0_2008_to_2010_Prescription_Drug_Events_Sample_{sample}.csv",
 }
+# Delivered record layouts (column names in file order); every column is text.
+BENE_COLUMNS = (
+    "desynpuf_id", "bene_birth_dt", "bene_death_dt", "bene_sex_ident_cd", "bene_race_cd",
+    "bene_esrd_ind", "sp_state_code", "bene_county_cd", "bene_hi_cvrage_tot_mons",
+    "bene_smi_cvrage_tot_mons", "bene_hmo_cvrage_tot_mons", "plan_cvrg_mos_num",
+    "sp_alzhdmta", "sp_chf", "sp_chrnkidn", "sp_cncr", "sp_copd", "sp_depressn",
+    "sp_diabetes", "sp_ischmcht", "sp_osteoprs", "sp_ra_oa", "sp_strketia",
+)
+CLAIM_COLUMNS = (
+    "desynpuf_id", "clm_id", "segment", "clm_from_dt", "clm_thru_dt", "prvdr_num",
+    "clm_pmt_amt", "clm_admsn_dt", "nch_bene_dschrg_dt", "clm_drg_cd", "admtng_icd9_dgns_cd",
+    *[f"icd9_dgns_cd_{i}" for i in range(1, 11)],
+)
+DRUG_EVENT_COLUMNS = (
+    "desynpuf_id", "pde_id", "srvc_dt", "prod_srvc_id", "qty_dspnsd_num", "days_suply_num",
+    "ptnt_pay_amt", "tot_rx_cst_amt",
+)
+RELEASE_LAYOUT = {"bene": BENE_COLUMNS, "inpatient": CLAIM_COLUMNS,
+                  "outpatient": CLAIM_COLUMNS, "pde": DRUG_EVENT_COLUMNS}
+
+
+def text_schema(columns) -> StructType:
+    return StructType([StructField(c, StringType(), True) for c in columns])
+
+
 PARQUET_RELEASE_FILES = {
     "bene": {2008: "bene_2008.parquet", 2009: "bene_2009.parquet", 2010: "bene_2010.parquet"},
     "inpatient": "inpatient_claims.parquet",
@@ -37,13 +64,14 @@ PARQUET_RELEASE_FILES = {
 
 
 def _lower_text(df: DataFrame) -> DataFrame:
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if not isinstance(field.dataType, StringType):
-            c = c.cast("string")
-        cols.append(c.alias(field.name.lower()))
-    return df.select(*cols)
+    """Lower-case column names and text-only values; a no-op when already so."""
+    fields = df.schema.fields
+    if all(isinstance(f.dataType, StringType) and f.name == f.name.lower() for f in fields):
+        return df
+    return df.selectExpr(*[
+        (f"{quote_ident(f.name)}" if isinstance(f.dataType, StringType)
+         else f"CAST({quote_ident(f.name)} AS STRING)") + f" AS {quote_ident(f.name.lower())}"
+        for f in fields])
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -71,10 +99,18 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return _lower_text(df)
 
 
-def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read one delivered table as text, from CSV or Parquet."""
+def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet",
+                   columns=None) -> DataFrame:
+    """Read one delivered table as text, from CSV or Parquet.
+
+    With `columns` (a known record layout), Parquet columns are bound by
+    name to an all-text schema, so no schema discovery pass is needed; a
+    layout column missing from the file reads as NULL.
+    """
     if fmt == "csv":
         return read_raw_csv(spark, path)
+    if columns:
+        return spark.read.schema(text_schema(columns)).parquet(path)
     return _lower_text(spark.read.parquet(path))
 
 
@@ -93,20 +129,27 @@ def union_by_year(frames: Mapping[int, DataFrame], tag: str = "file_year") -> Da
 
 def load_release(spark: SparkSession, release_dir: str, fmt: str = "parquet",
                  files: Mapping | None = None, sample: int = 1,
-                 years=BENE_YEARS) -> dict[str, DataFrame]:
+                 years=BENE_YEARS, layout: Mapping | None = RELEASE_LAYOUT) -> dict[str, DataFrame]:
     """Map a release folder to the raw tables `raw_bene`, `raw_inpatient`,
     `raw_outpatient` and `raw_pde` (text only; beneficiaries get `file_year`).
+
+    `layout` gives each table's column names; pass None to discover the
+    columns from the files instead.
     """
+    layout = layout or {}
     files = files or (CSV_RELEASE_FILES if fmt == "csv" else PARQUET_RELEASE_FILES)
     base = release_dir.rstrip("/")
 
     def path(name: str) -> str:
         return f"{base}/{name.format(sample=sample)}"
 
-    bene = union_by_year({y: read_raw_table(spark, path(files["bene"][y]), fmt) for y in years})
+    bene = union_by_year({y: read_raw_table(spark, path(files["bene"][y]), fmt,
+                                            layout.get("bene")) for y in years})
     return {
         "raw_bene": bene,
-        "raw_inpatient": read_raw_table(spark, path(files["inpatient"]), fmt),
-        "raw_outpatient": read_raw_table(spark, path(files["outpatient"]), fmt),
-        "raw_pde": read_raw_table(spark, path(files["pde"]), fmt),
+        "raw_inpatient": read_raw_table(spark, path(files["inpatient"]), fmt,
+                                        layout.get("inpatient")),
+        "raw_outpatient": read_raw_table(spark, path(files["outpatient"]), fmt,
+                                         layout.get("outpatient")),
+        "raw_pde": read_raw_table(spark, path(files["pde"]), fmt, layout.get("pde")),
     }

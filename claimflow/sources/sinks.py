@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,12 +55,17 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> None:
         df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
-def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read a table written by `write_tables`; a write that did not commit is an error."""
+def read_table(spark: SparkSession, out_dir: str, name: str,
+               schema: StructType | None = None) -> DataFrame:
+    """Read a table written by `write_tables`; a write that did not commit is an error.
+
+    Passing the `schema` it was written with skips schema discovery.
+    """
     folder = f"{out_dir.rstrip('/')}/{name}"
     if not _success_marker_exists(spark, folder):
         raise FileNotFoundError(f"{folder}: no committed output")
-    return spark.read.parquet(folder)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
 
 
 def _as_report_text(df: DataFrame) -> DataFrame:
