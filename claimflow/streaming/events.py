@@ -17,23 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from claimflow.functions.codes import DEPRESSION_PREFIXES
 from claimflow.operators.cohort import code_set_events
 from claimflow.operators.staging import stage_diagnoses
-from claimflow.sources.raw import PARQUET_RELEASE_FILES
 from claimflow.sources.sinks import fresh_folder
-from claimflow.streaming.sources import read_table_stream
+from claimflow.streaming.sources import read_table_stream, release_sources
 
 
-def start_event_stream(spark: SparkSession, release_dir: str, work_dir: str,
-                       prefixes: Sequence[str] = DEPRESSION_PREFIXES,
-                       files: Mapping = PARQUET_RELEASE_FILES,
+def start_event_stream(spark: SparkSession, sources: Mapping[str, tuple[str, str]],
+                       work_dir: str, prefixes: Sequence[str] = DEPRESSION_PREFIXES,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the event stream; events go to `work_dir/events`."""
-    claims = {
-        "inpatient": read_table_stream(spark, release_dir, files["inpatient"],
-                                       max_files_per_trigger),
-        "outpatient": read_table_stream(spark, release_dir, files["outpatient"],
-                                        max_files_per_trigger),
-    }
+    """Start the event stream; events go to `work_dir/events`.
+
+    `sources` maps `inpatient` and `outpatient` to (folder, file glob).
+    """
+    claims = {setting: read_table_stream(spark, *sources[setting], max_files_per_trigger)
+              for setting in ("inpatient", "outpatient")}
     events = code_set_events(stage_diagnoses(claims), prefixes)
     writer = (events.writeStream.format("parquet").outputMode("append")
               .option("path", f"{work_dir}/events")
@@ -50,5 +47,5 @@ def event_stream_result(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_depression_events(spark: SparkSession, release_dir: str) -> DataFrame:
     """Run the depression event stream over a release to completion."""
     work = fresh_folder(spark, "stream-events")
-    start_event_stream(spark, release_dir, work).awaitTermination()
+    start_event_stream(spark, release_sources(release_dir), work).awaitTermination()
     return event_stream_result(spark, work)

@@ -17,9 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimflow.operators import quality as Q
 from claimflow.operators import staging as T
-from claimflow.sources.raw import PARQUET_RELEASE_FILES
 from claimflow.sources.sinks import fresh_folder
-from claimflow.streaming.sources import read_table_stream
+from claimflow.streaming.sources import read_table_stream, release_sources
 
 STREAM_CHECKS = (Q.IP_START_DATE, Q.IP_DATE_ORDER, Q.OP_START_DATE, Q.OP_DATE_ORDER,
                  Q.PDE_FILL_DATE, Q.PDE_DAYS_SUPPLY, Q.IP_DUPLICATES)
@@ -51,18 +50,20 @@ def _snapshot(path: str):
     return write
 
 
-def start_quality_count_streams(spark: SparkSession, release_dir: str, work_dir: str,
-                                files: Mapping = PARQUET_RELEASE_FILES,
-                                max_files_per_trigger: int | None = None,
+def start_quality_count_streams(spark: SparkSession, sources: Mapping[str, tuple[str, str]],
+                                work_dir: str, max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> list[StreamingQuery]:
     """Start the two counting streams over the claim and drug-event files.
 
+    `sources` maps `inpatient`, `outpatient` and `pde` to (folder, file glob).
     State and progress live in `work_dir/checkpoint-*`, results in
     `work_dir/counts` and `work_dir/claim_keys`. Starting again with the
-    same `work_dir` resumes where the last run stopped.
+    same `work_dir` resumes where the last run stopped; `available_now`
+    False processes a single micro-batch.
     """
     def stream(table: str) -> DataFrame:
-        return read_table_stream(spark, release_dir, files[table], max_files_per_trigger)
+        folder, glob = sources[table]
+        return read_table_stream(spark, folder, glob, max_files_per_trigger)
 
     ip = stream("inpatient")
     counts = (rule_flags(ip, stream("outpatient"), stream("pde"))
@@ -99,6 +100,6 @@ def quality_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, release_dir: str) -> DataFrame:
     """Run the counting streams over a release to completion; the final counts."""
     work = fresh_folder(spark, "stream-quality")
-    for q in start_quality_count_streams(spark, release_dir, work):
+    for q in start_quality_count_streams(spark, release_sources(release_dir), work):
         q.awaitTermination()
     return quality_counts_result(spark, work)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.sources.raw import _lower_text
+from claimflow.sources.raw import PARQUET_RELEASE_FILES, _lower_text
 
 
 def read_table_stream(spark: SparkSession, folder: str, file_glob: str,
@@ -19,3 +21,8 @@ def read_table_stream(spark: SparkSession, folder: str, file_glob: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return _lower_text(reader.parquet(folder))
+
+
+def release_sources(release_dir: str, files: Mapping = PARQUET_RELEASE_FILES) -> dict:
+    """Streaming sources of a release folder: table -> (folder, file name glob)."""
+    return {table: (release_dir, files[table]) for table in ("inpatient", "outpatient", "pde")}

@@ -1,0 +1,100 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same files."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from claimflow.plans import jobs as J
+from claimflow.plans.reference_sql import reference_names, reference_sql
+from claimflow.streaming.events import stream_depression_events
+from claimflow.streaming.quality import stream_quality_counts
+
+TABLES = ("bene_2008", "bene_2009", "bene_2010", "inpatient_claims", "outpatient_claims",
+          "drug_events")
+
+JOBS = {
+    "ingest_raw_release": J.ingest_raw_release, "stage_release": J.stage_release_job,
+    "build_study_tables": J.build_study_tables, "run_study": J.run_study,
+    "union_by_year": J.union_by_year, "write_tables": J.write_tables_twice,
+    "apply_types": J.apply_types_example, "stage_beneficiaries": J.stage_beneficiaries,
+    "stage_inpatient": J.stage_inpatient, "stage_outpatient": J.stage_outpatient,
+    "stage_drug_events": J.stage_drug_events, "unpivot_codes": J.unpivot_outpatient_codes,
+    "stage_diagnoses": J.stage_diagnoses, "death_dates": J.death_dates, "profile": J.profile,
+    "dq_bene_duplicates": J.dq_bene_duplicates, "dq_bene_birth_date": J.dq_bene_birth_date,
+    "dq_bene_age": J.dq_bene_age, "dq_bene_coverage_months": J.dq_bene_coverage_months,
+    "dq_bene_after_death": J.dq_bene_after_death,
+    "dq_inpatient_duplicates": J.dq_inpatient_duplicates,
+    "dq_inpatient_start_date": J.dq_inpatient_start_date,
+    "dq_inpatient_date_order": J.dq_inpatient_date_order,
+    "dq_inpatient_after_death": J.dq_inpatient_after_death,
+    "dq_inpatient_orphans": J.dq_inpatient_orphans,
+    "dq_inpatient_uncovered": J.dq_inpatient_uncovered,
+    "dq_outpatient_start_date": J.dq_outpatient_start_date,
+    "dq_outpatient_date_order": J.dq_outpatient_date_order,
+    "dq_pde_fill_date": J.dq_pde_fill_date, "dq_pde_days_supply": J.dq_pde_days_supply,
+    "dq_pde_after_death": J.dq_pde_after_death, "dq_pde_uncovered": J.dq_pde_uncovered,
+    "quality_report": J.quality_report, "stream_quality_counts": stream_quality_counts,
+    "code_set_events": J.depression_events, "baseline_conditions": J.baseline_conditions,
+    "comorbidity_score": J.comorbidity_score, "population_comorbidity": J.population_comorbidity,
+    "stream_depression_events": stream_depression_events,
+    "base_population": J.base_population, "require_min_age": J.require_min_age,
+    "require_continuous_enrollment": J.require_continuous_enrollment,
+    "require_fee_for_service": J.require_fee_for_service,
+    "assign_index_date": J.assign_index_date, "apply_washout": J.apply_washout,
+    "require_alive_at_index": J.require_alive_at_index, "attrition_counts": J.attrition_counts,
+    "attrition_report": J.attrition_report, "first_event_after_index": J.first_event_after_index,
+    "age_at_index": J.age_at_index, "death_within": J.death_within,
+    "follow_up_time": J.follow_up_time, "attach_year_covariates": J.attach_year_covariates,
+    "analysis_cohort": J.analysis_cohort, "analysis_cohort_any_death": J.analysis_cohort_any_death,
+    "table_one": J.table_one,
+}
+# On the data with nulls, repeated rows and repeated keys: the jobs whose
+# joins and aggregates are most sensitive to them.
+ODD_JOBS = ("quality_report", "analysis_cohort", "attrition_report", "population_comorbidity",
+            "profile", "table_one")
+
+
+def norm(v):
+    if isinstance(v, (dt.date, dt.datetime)):
+        return v.isoformat()
+    if isinstance(v, float):
+        return round(v, 9)
+    return v
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def check(spark, folder: str, name: str) -> None:
+    df = JOBS[name](spark, folder)
+    got = Counter(tuple(norm(x) for x in r) for r in df.collect())
+    res = duck(folder).execute(reference_sql(name))
+    want = Counter(tuple(norm(x) for x in r) for r in res.fetchall())
+    assert df.columns == [d[0] for d in res.description]
+    assert got == want
+
+
+def test_every_reference_has_a_job():
+    assert set(reference_names()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_small_release(spark, small, name):
+    check(spark, small, name)
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_odd_release(spark, data_dir, name):
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd release next to the scale folders")
+    check(spark, odd, name)
