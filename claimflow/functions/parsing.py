@@ -26,7 +26,8 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sql_str(text: str) -> str:
+def sql_string(text: str) -> str:
+    """A SQL string literal of `text`."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -37,13 +38,13 @@ def yyyymmdd_sql(c: str) -> str:
     a real calendar day (7-digit text, `2009XXXX`, `20090231`) is NULL.
     """
     t = f"trim({c})"
-    return f"CASE WHEN {t} RLIKE {_sql_str(EIGHT_DIGITS)} THEN try_to_date({t}, 'yyyyMMdd') END"
+    return f"CASE WHEN {t} RLIKE {sql_string(EIGHT_DIGITS)} THEN try_to_date({t}, 'yyyyMMdd') END"
 
 
 def number_sql(c: str) -> str:
     """Numeric text to a double; empty or non-numeric text is NULL."""
     t = f"trim({c})"
-    return f"CASE WHEN {t} RLIKE {_sql_str(NUMERIC_TEXT)} THEN try_cast({t} AS DOUBLE) END"
+    return f"CASE WHEN {t} RLIKE {sql_string(NUMERIC_TEXT)} THEN try_cast({t} AS DOUBLE) END"
 
 
 def whole_number_sql(c: str) -> str:
@@ -64,7 +65,7 @@ def label_sql(c: str, mapping: Mapping[str, str]) -> str:
     """Exact-text code to label lookup; unknown codes are NULL."""
     if not mapping:
         return "CAST(NULL AS STRING)"
-    whens = " ".join(f"WHEN {c} = {_sql_str(k)} THEN {_sql_str(v)}" for k, v in mapping.items())
+    whens = " ".join(f"WHEN {c} = {sql_string(k)} THEN {sql_string(v)}" for k, v in mapping.items())
     return f"CASE {whens} END"
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.codes import DEPRESSION_PREFIXES
+from claimflow.functions.parsing import sql_string
 
 BASE_COLUMNS = ("bene_id", "birth_dt", "sex", "race_cd", "death_dt")
 COVERAGE_PARTS = ("part_a_months", "part_b_months", "part_d_months")
@@ -203,12 +204,12 @@ def cohort_step(flags: DataFrame, step: int) -> DataFrame:
 
 def attrition_counts(flags: DataFrame, labels: Sequence[str] = STEP_LABELS) -> DataFrame:
     """Rows remaining after each step: `step`, `criterion`, `n_remaining`, in one pass."""
-    counts = [F.count_if(F.col("step") >= k).alias(f"n{k}") for k in range(1, len(labels) + 1)]
-    entries = F.array(*[
-        F.struct(F.lit(k).cast("int").alias("step"), F.lit(label).alias("criterion"),
-                 F.col(f"n{k}").cast("long").alias("n_remaining"))
-        for k, label in enumerate(labels, start=1)])
-    return flags.agg(*counts).select(F.inline(entries))
+    counts = flags.selectExpr(*[f"count_if(step >= {k}) AS n{k}"
+                                for k in range(1, len(labels) + 1)])
+    entries = ", ".join(
+        f"named_struct('step', {k}, 'criterion', {sql_string(label)}, "
+        f"'n_remaining', CAST(n{k} AS BIGINT))" for k, label in enumerate(labels, start=1))
+    return counts.selectExpr(f"inline(array({entries}))")
 
 
 def attrition_report(counts: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.parsing import sql_string
+
 # Check names of the seventeen default rules, in report order.
 CHECK_NAMES = (
     "bene: duplicate beneficiary-year rows",
@@ -56,27 +58,37 @@ def _rule_row(df: DataFrame, name: str, flagged: Column, records: Column) -> Dat
         F.lit(name).alias("check_name"), "n_flagged", "n_records")
 
 
-# Row predicates of the single-table rules.
-def implausible_age(low: int = 0, high: int = 110) -> Column:
+# Row predicates of the single-table rules, as SQL text and as Columns.
+def implausible_age_sql(low: int = 0, high: int = 110) -> str:
     """Age on January 1 of the file year, counted in calendar years, outside [low, high]."""
-    age = F.col("year") - F.year("birth_dt")
-    return ~age.between(low, high)
+    return f"NOT ((year - year(birth_dt)) BETWEEN {low} AND {high})"
+
+
+def coverage_out_of_range_sql(cols: Sequence[str] = ("part_a_months", "part_d_months")) -> str:
+    return " OR ".join(f"NOT ({c} BETWEEN 0 AND 12)" for c in cols)
+
+
+END_BEFORE_START_SQL = "thru_dt < from_dt"
+
+
+def bad_days_supply_sql(col: str = "days_supply", high: int = 365) -> str:
+    return f"({col} IS NULL OR {col} <= 0 OR {col} > {high})"
+
+
+def implausible_age(low: int = 0, high: int = 110) -> Column:
+    return F.expr(implausible_age_sql(low, high))
 
 
 def coverage_out_of_range(cols: Sequence[str] = ("part_a_months", "part_d_months")) -> Column:
-    out = None
-    for c in cols:
-        cond = ~F.col(c).between(0, 12)
-        out = cond if out is None else (out | cond)
-    return out
+    return F.expr(coverage_out_of_range_sql(cols))
 
 
-def end_before_start(start: str = "from_dt", end: str = "thru_dt") -> Column:
-    return F.col(end) < F.col(start)
+def end_before_start() -> Column:
+    return F.expr(END_BEFORE_START_SQL)
 
 
 def bad_days_supply(col: str = "days_supply", high: int = 365) -> Column:
-    return F.col(col).isNull() | (F.col(col) <= 0) | (F.col(col) > high)
+    return F.expr(bad_days_supply_sql(col, high))
 
 
 # Rule constructors.
@@ -154,13 +166,18 @@ def latest_record(bene: DataFrame, key: str = "bene_id", order: str = "year") ->
 
 # The fused report.
 def _rule_rows(summary: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Unpivot one summary row into `(check_name, n_flagged, n_records)` rows."""
+    """Unpivot one summary row into `(ordinal, check_name, n_flagged, n_records)` rows."""
     ordinal = {name: i for i, name in enumerate(CHECK_NAMES, start=1)}
-    entries = F.array(*[
-        F.struct(F.lit(ordinal[name]).cast("int").alias("ordinal"), F.lit(name).alias("check_name"),
-                 _zero(F.col(flagged)).alias("n_flagged"), _zero(F.col(records)).alias("n_records"))
-        for name, flagged, records in rules])
-    return summary.select(F.inline(entries))
+    entries = ", ".join(
+        f"named_struct('ordinal', {ordinal[name]}, 'check_name', {sql_string(name)}, "
+        f"'n_flagged', CAST(coalesce({flagged}, 0) AS BIGINT), "
+        f"'n_records', CAST(coalesce({records}, 0) AS BIGINT))"
+        for name, flagged, records in rules)
+    return summary.selectExpr(f"inline(array({entries}))")
+
+
+def _aggs(**named: str) -> list[Column]:
+    return [F.expr(f"{text} AS {name}") for name, text in named.items()]
 
 
 def person_summary(bene: DataFrame) -> DataFrame:
@@ -169,47 +186,42 @@ def person_summary(bene: DataFrame) -> DataFrame:
     `by_year` maps each file year to `(n, zero_a, zero_d)`; it has at most
     one entry per file year, so it is bounded.
     """
-    per_year = bene.groupBy("bene_id", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("birth_dt").isNull()).alias("birth_null"),
-        F.count_if(implausible_age()).alias("age_bad"),
-        F.count_if(coverage_out_of_range()).alias("coverage_bad"),
-        F.count_if(F.col("part_a_months") == 0).alias("zero_a"),
-        F.count_if(F.col("part_d_months") == 0).alias("zero_d"),
-        F.min("death_dt").alias("death_dt"),
-    )
-    return per_year.groupBy("bene_id").agg(
-        F.min("death_dt").alias("death_dt"),
-        F.map_from_entries(F.collect_list(F.struct(
-            "year", F.struct("n", "zero_a", "zero_d")))).alias("by_year"),
-        F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("n_years"),
-        F.sum("birth_null").alias("birth_null"),
-        F.sum("age_bad").alias("age_bad"),
-        F.sum("coverage_bad").alias("coverage_bad"),
-    )
-
-
-def _rows_after_death_year() -> Column:
-    later = F.filter(F.map_entries("by_year"),
-                     lambda e: e["key"] > F.year(F.col("death_dt")))
-    return F.when(F.col("bene_id").isNotNull(),
-                  F.aggregate(later, F.lit(0).cast("long"), lambda acc, e: acc + e["value"]["n"]))
+    per_year = bene.groupBy("bene_id", "year").agg(*_aggs(
+        n="count(1)",
+        birth_null="count_if(birth_dt IS NULL)",
+        age_bad=f"count_if({implausible_age_sql()})",
+        coverage_bad=f"count_if({coverage_out_of_range_sql()})",
+        zero_a="count_if(part_a_months = 0)",
+        zero_d="count_if(part_d_months = 0)",
+        death_dt="min(death_dt)",
+    ))
+    return per_year.groupBy("bene_id").agg(*_aggs(
+        death_dt="min(death_dt)",
+        by_year="map_from_entries(collect_list(struct(year, struct(n, zero_a, zero_d))))",
+        n="sum(n)",
+        n_years="count(1)",
+        birth_null="sum(birth_null)",
+        age_bad="sum(age_bad)",
+        coverage_bad="sum(coverage_bad)",
+    ))
+
+
+# Rows of a person's file years after the year of their earliest death; a
+# NULL person id never matches a death, as in a join.
+ROWS_AFTER_DEATH_YEAR = (
+    "CASE WHEN bene_id IS NOT NULL THEN aggregate("
+    "filter(map_entries(by_year), e -> e.key > year(death_dt)), CAST(0 AS BIGINT), "
+    "(acc, e) -> acc + e.value.n) END")
 
 
 def _claims_vs_persons(claims: DataFrame, date_col: str, persons: DataFrame,
-                       extra: dict[str, Column]) -> DataFrame:
+                       extra: dict[str, str]) -> DataFrame:
     """Claims collapsed per (person, date), then joined once to the person summary."""
-    daily = claims.groupBy("bene_id", date_col).agg(
-        F.count(F.lit(1)).alias("n"), *[c.alias(k) for k, c in extra.items()])
-    facts = persons.select("bene_id", "death_dt", "by_year", F.lit(True).alias("known"))
+    daily = claims.groupBy("bene_id", date_col).agg(*_aggs(n="count(1)", **extra))
+    facts = persons.selectExpr("bene_id", "death_dt", "by_year", "true AS known")
     return daily.join(facts, "bene_id", "left")
 
 
-def _year_count(field: str, date_col: str) -> Column:
-    return _zero(F.element_at(F.col("by_year"), F.year(date_col))[field])
-
-
 def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
                    pde: DataFrame) -> DataFrame:
     """All seventeen default rules: `ordinal`, `check_name`, `n_flagged`,
@@ -218,54 +230,52 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
     """
     persons = person_summary(bene)
     bene_rows = _rule_rows(
-        persons.agg(
-            F.sum("n").alias("n"),
-            (F.sum("n") - F.sum("n_years")).alias("dup"),
-            F.sum("birth_null").alias("birth_null"),
-            F.sum("age_bad").alias("age_bad"),
-            F.sum("coverage_bad").alias("coverage_bad"),
-            F.sum(_rows_after_death_year()).alias("after_death")),
+        persons.agg(*_aggs(
+            n="sum(n)", dup="sum(n) - sum(n_years)", birth_null="sum(birth_null)",
+            age_bad="sum(age_bad)", coverage_bad="sum(coverage_bad)",
+            after_death=f"sum({ROWS_AFTER_DEATH_YEAR})")),
         [(BENE_DUPLICATES, "dup", "n"), (BENE_BIRTH_DATE, "birth_null", "n"),
          (BENE_AGE, "age_bad", "n"), (BENE_COVERAGE, "coverage_bad", "n"),
          (BENE_AFTER_DEATH, "after_death", "n")])
 
     ip = _claims_vs_persons(inpatient, "from_dt", persons,
-                            {"order_bad": F.count_if(end_before_start())})
+                            {"order_bad": f"count_if({END_BEFORE_START_SQL})"})
     ip_rows = _rule_rows(
-        ip.agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(F.col("from_dt").isNull(), F.col("n"))).alias("start_null"),
-            F.sum("order_bad").alias("order_bad"),
-            F.sum(F.when(F.col("from_dt") > F.col("death_dt"), F.col("n"))).alias("after_death"),
-            F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("orphans"),
-            F.sum(F.col("n") * _year_count("zero_a", "from_dt")).alias("uncovered")),
+        ip.agg(*_aggs(
+            n="sum(n)",
+            start_null="sum(CASE WHEN from_dt IS NULL THEN n END)",
+            order_bad="sum(order_bad)",
+            after_death="sum(CASE WHEN from_dt > death_dt THEN n END)",
+            orphans="sum(CASE WHEN known IS NULL THEN n END)",
+            uncovered="sum(n * coalesce(element_at(by_year, year(from_dt)).zero_a, 0))")),
         [(IP_START_DATE, "start_null", "n"), (IP_DATE_ORDER, "order_bad", "n"),
          (IP_AFTER_DEATH, "after_death", "n"), (IP_ORPHANS, "orphans", "n"),
          (IP_UNCOVERED, "uncovered", "n")])
-    ip_dup = unique(inpatient, ["clm_id", "segment"], IP_DUPLICATES).select(
-        F.lit(CHECK_NAMES.index(IP_DUPLICATES) + 1).alias("ordinal"), "*")
+    ip_dup = _rule_rows(
+        inpatient.groupBy("clm_id", "segment").agg(F.count(F.lit(1)).alias("n"))
+        .agg(*_aggs(n="sum(n)", dup="sum(n) - count(1)")),
+        [(IP_DUPLICATES, "dup", "n")])
 
     op_rows = _rule_rows(
-        outpatient.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("from_dt").isNull()).alias("start_null"),
-            F.count_if(end_before_start()).alias("order_bad")),
+        outpatient.agg(*_aggs(
+            n="count(1)", start_null="count_if(from_dt IS NULL)",
+            order_bad=f"count_if({END_BEFORE_START_SQL})")),
         [(OP_START_DATE, "start_null", "n"), (OP_DATE_ORDER, "order_bad", "n")])
 
     rx = _claims_vs_persons(pde, "fill_dt", persons,
-                            {"supply_bad": F.count_if(bad_days_supply())})
+                            {"supply_bad": f"count_if({bad_days_supply_sql()})"})
     rx_rows = _rule_rows(
-        rx.agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(F.col("fill_dt").isNull(), F.col("n"))).alias("fill_null"),
-            F.sum("supply_bad").alias("supply_bad"),
-            F.sum(F.when(F.col("fill_dt") > F.col("death_dt"), F.col("n"))).alias("after_death"),
-            F.sum(F.col("n") * _year_count("zero_d", "fill_dt")).alias("uncovered")),
+        rx.agg(*_aggs(
+            n="sum(n)",
+            fill_null="sum(CASE WHEN fill_dt IS NULL THEN n END)",
+            supply_bad="sum(supply_bad)",
+            after_death="sum(CASE WHEN fill_dt > death_dt THEN n END)",
+            uncovered="sum(n * coalesce(element_at(by_year, year(fill_dt)).zero_d, 0))")),
         [(PDE_FILL_DATE, "fill_null", "n"), (PDE_DAYS_SUPPLY, "supply_bad", "n"),
          (PDE_AFTER_DEATH, "after_death", "n"), (PDE_UNCOVERED, "uncovered", "n")])
 
-    rows = bene_rows.unionByName(ip_dup).unionByName(ip_rows).unionByName(op_rows) \
-        .unionByName(rx_rows)
+    rows = (bene_rows.unionByName(ip_dup).unionByName(ip_rows).unionByName(op_rows)
+            .unionByName(rx_rows))
     return with_percent(rows)
 
 
@@ -275,6 +285,5 @@ def with_percent(rules: DataFrame) -> DataFrame:
     Rounds the double half away from zero at the third decimal, as
     `round(x * 1000) / 1000`.
     """
-    share = F.try_divide(F.lit(100.0) * F.col("n_flagged"), F.col("n_records").cast("double"))
-    pct = F.round(share * F.lit(1000.0)) / F.lit(1000.0)
-    return rules.select(*rules.columns, pct.alias("pct_flagged"))
+    share = "try_divide(100.0D * n_flagged, CAST(n_records AS DOUBLE))"
+    return rules.selectExpr("*", f"round({share} * 1000.0D) / 1000.0D AS pct_flagged")

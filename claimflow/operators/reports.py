@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.parsing import sql_string
+
 PROFILE_ITEMS = (
     "beneficiary-years",
     "unique beneficiaries",
@@ -25,43 +27,33 @@ PROFILE_ITEMS = (
 RACE_LABELS = (("1", "White"), ("2", "Black"), ("3", "Other"), ("5", "Hispanic"))
 
 
-def _items(pairs: Sequence[tuple[int, Column]], value_type: str) -> Column:
-    return F.array(*[
-        F.struct(F.lit(i).cast("int").alias("ordinal"), F.lit(PROFILE_ITEMS[i - 1]).alias("item"),
-                 value.cast(value_type).alias("n"))
-        for i, value in pairs])
+def _items(summary: DataFrame, pairs: Sequence[tuple[int, str]], value_type: str) -> DataFrame:
+    """Unpivot profile counts of one summary row into `(ordinal, item, n)` rows."""
+    entries = ", ".join(
+        f"named_struct('ordinal', {i}, 'item', {sql_string(PROFILE_ITEMS[i - 1])}, "
+        f"'n', CAST({value} AS {value_type}))" for i, value in pairs)
+    return summary.selectExpr(f"inline(array({entries}))")
 
 
 def _profile(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame, pde: DataFrame,
              dx: DataFrame, exact: bool, rsd: float) -> DataFrame:
-    value_type = "long" if exact else "double"
+    value_type = "BIGINT" if exact else "DOUBLE"
     if exact:
         # Collapse to one row per person first (map-side combined), then count.
         persons = bene.groupBy("bene_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.col("death_dt").isNotNull()).alias("died"))
-        bene_counts = persons.agg(
-            F.sum("n").alias("rows"),
-            F.count_if(F.col("bene_id").isNotNull()).alias("persons"),
-            F.count_if(F.col("bene_id").isNotNull() & F.col("died")).alias("died"))
+            F.expr("count(1) AS n"), F.expr("max(death_dt IS NOT NULL) AS died"))
+        bene_counts = persons.selectExpr(
+            "sum(n) AS rows", "count_if(bene_id IS NOT NULL) AS persons",
+            "count_if(bene_id IS NOT NULL AND died) AS died")
     else:
         # Mergeable sketches: no shuffle of person ids at all.
-        bene_counts = bene.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("bene_id", rsd).alias("persons"),
-            F.approx_count_distinct(
-                F.when(F.col("death_dt").isNotNull(), F.col("bene_id")), rsd).alias("died"))
-    parts = [
-        bene_counts.select(F.inline(_items(
-            [(1, F.col("rows")), (2, F.col("persons")), (7, F.col("died"))], value_type))),
-        inpatient.agg(F.count(F.lit(1)).alias("c")).select(F.inline(_items([(3, F.col("c"))],
-                                                                             value_type))),
-        outpatient.agg(F.count(F.lit(1)).alias("c")).select(F.inline(_items([(4, F.col("c"))],
-                                                                              value_type))),
-        pde.agg(F.count(F.lit(1)).alias("c")).select(F.inline(_items([(5, F.col("c"))],
-                                                                       value_type))),
-        dx.agg(F.count(F.lit(1)).alias("c")).select(F.inline(_items([(6, F.col("c"))],
-                                                                      value_type))),
-    ]
+        bene_counts = bene.selectExpr(
+            "count(1) AS rows", f"approx_count_distinct(bene_id, {rsd}) AS persons",
+            "approx_count_distinct(CASE WHEN death_dt IS NOT NULL THEN bene_id END, "
+            f"{rsd}) AS died")
+    parts = [_items(bene_counts, [(1, "rows"), (2, "persons"), (7, "died")], value_type)]
+    for ordinal, table in ((3, inpatient), (4, outpatient), (5, pde), (6, dx)):
+        parts.append(_items(table.selectExpr("count(1) AS c"), [(ordinal, "c")], value_type))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -84,9 +76,9 @@ def approx_profile(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
     return _profile(bene, inpatient, outpatient, pde, dx, exact=False, rsd=rsd)
 
 
-def _fixed(x: Column, digits: int) -> Column:
+def _fixed(x: str, digits: int) -> str:
     """Fixed-point text rounded half-to-even on the exact double; NULL is `nan`."""
-    return F.coalesce(F.regexp_replace(F.format_number(x, digits), ",", ""), F.lit("nan"))
+    return f"coalesce(replace(format_number({x}, {digits}), ',', ''), 'nan')"
 
 
 def table_one(cohort: DataFrame) -> DataFrame:
@@ -94,35 +86,31 @@ def table_one(cohort: DataFrame) -> DataFrame:
 
     Percentages are over all rows, a NULL condition counting as not met.
     """
-    n = F.count(F.lit(1))
-
-    def pct(cond: Column) -> Column:
-        share = F.try_divide(F.count_if(F.coalesce(cond, F.lit(False))).cast("double"),
-                             n.cast("double"))
-        return F.concat(_fixed(F.lit(100.0) * share, 1), F.lit("%"))
+    def pct(cond: str) -> str:
+        share = f"try_divide(CAST(count_if(coalesce({cond}, false)) AS DOUBLE), " \
+                "CAST(count(1) AS DOUBLE))"
+        return f"concat({_fixed(f'100.0D * {share}', 1)}, '%')"
 
-    def mean_sd(col: str, digits: int) -> Column:
-        return F.concat(_fixed(F.avg(col), digits), F.lit(" ("),
-                        _fixed(F.stddev_samp(col), digits), F.lit(")"))
+    def mean_sd(col: str, digits: int) -> str:
+        return (f"concat({_fixed(f'avg({col})', digits)}, ' (', "
+                f"{_fixed(f'stddev_samp({col})', digits)}, ')')")
 
-    score = F.col("charlson_index")
     rows = [
-        ("Beneficiaries", F.format_number(n.cast("double"), 0)),
+        ("Beneficiaries", "format_number(CAST(count(1) AS DOUBLE), 0)"),
         ("Age at index, mean (SD)", mean_sd("age_at_index", 1)),
-        ("Female", pct(F.col("sex") == "F")),
-        *[(f"Race: {label}", pct(F.col("race_cd") == code)) for code, label in RACE_LABELS],
+        ("Female", pct("sex = 'F'")),
+        *[(f"Race: {label}", pct(f"race_cd = {sql_string(code)}"))
+          for code, label in RACE_LABELS],
         ("Charlson index, mean (SD)", mean_sd("charlson_index", 2)),
-        ("Charlson index 0", pct(score == 0)),
-        ("Charlson index 1-2", pct(score.between(1, 2))),
-        ("Charlson index 3+", pct(score >= 3)),
-        ("CMS chronic-condition depression flag (2009)",
-         pct(F.col("cms_depression_flag_2009"))),
-        ("Hospitalized within 1 year", pct(F.col("hospitalized_1y"))),
-        ("Died within 1 year", pct(F.col("died_1y"))),
+        ("Charlson index 0", pct("charlson_index = 0")),
+        ("Charlson index 1-2", pct("charlson_index BETWEEN 1 AND 2")),
+        ("Charlson index 3+", pct("charlson_index >= 3")),
+        ("CMS chronic-condition depression flag (2009)", pct("cms_depression_flag_2009")),
+        ("Hospitalized within 1 year", pct("hospitalized_1y")),
+        ("Died within 1 year", pct("died_1y")),
     ]
-    values = cohort.agg(*[v.alias(f"v{i}") for i, (_, v) in enumerate(rows, start=1)])
-    entries = F.array(*[
-        F.struct(F.lit(i).cast("int").alias("ordinal"), F.lit(label).alias("characteristic"),
-                 F.col(f"v{i}").alias("value"))
-        for i, (label, _) in enumerate(rows, start=1)])
-    return values.select(F.inline(entries))
+    values = cohort.selectExpr(*[f"{v} AS v{i}" for i, (_, v) in enumerate(rows, start=1)])
+    entries = ", ".join(
+        f"named_struct('ordinal', {i}, 'characteristic', {sql_string(label)}, 'value', v{i})"
+        for i, (label, _) in enumerate(rows, start=1))
+    return values.selectExpr(f"inline(array({entries}))")
