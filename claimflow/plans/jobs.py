@@ -259,8 +259,14 @@ def depression_events(spark: SparkSession, release_dir: str) -> DataFrame:
 
 
 def _final_step(spark: SparkSession, release_dir: str, study: S.Study = S.DEPRESSION_STUDY):
+    """Staged tables and the final cohort step.
+
+    The final step feeds several joins (baseline window, admissions, output
+    rows); a reliable checkpoint computes it once and cuts its lineage. It
+    is a small share of the population.
+    """
     staged = _staged(spark, release_dir)
-    return staged, C.cohort_step(S.study_flags(staged, study), 7)
+    return staged, C.cohort_step(S.study_flags(staged, study), 7).checkpoint()
 
 
 def baseline_conditions(spark: SparkSession, release_dir: str) -> DataFrame:
