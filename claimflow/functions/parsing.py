@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 # Plain decimal or scientific notation; rejects Java-only forms such as
 # "1.5d", "NaN", "Infinity" and hexadecimal that a bare cast would accept.
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-EIGHT_DIGITS = r"^[0-9]{8}$"
+# Eight digits; year 0000 is not a calendar year.
+EIGHT_DIGITS = r"^(?!0000)[0-9]{8}$"
 
 
 def quote_ident(name: str) -> str:
@@ -35,7 +36,8 @@ def yyyymmdd_sql(c: str) -> str:
     """`YYYYMMDD` text to a date.
 
     Surrounding spaces are ignored; anything other than eight digits naming
-    a real calendar day (7-digit text, `2009XXXX`, `20090231`) is NULL.
+    a real calendar day (7-digit text, `2009XXXX`, `20090231`, year 0000) is
+    NULL.
     """
     t = f"trim({c})"
     return f"CASE WHEN {t} RLIKE {sql_string(EIGHT_DIGITS)} THEN try_to_date({t}, 'yyyyMMdd') END"
