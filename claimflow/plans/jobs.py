@@ -68,7 +68,8 @@ def stage_release_job(spark: SparkSession, release_dir: str) -> DataFrame:
 
 
 def union_by_year(spark: SparkSession, release_dir: str) -> DataFrame:
-    return _raw(spark, release_dir)["raw_bene"]
+    """The yearly beneficiary files stacked by name over the union of their own columns."""
+    return RAW.load_release(spark, release_dir, layout=None)["raw_bene"]
 
 
 def write_tables_twice(spark: SparkSession, release_dir: str) -> DataFrame:
