@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.functions.parsing import sql_string
+
 # Depression: ICD-9 296.2x, 296.3x, 300.4 and 311 written without the dot.
 DEPRESSION_PREFIXES = ("2962", "2963", "3004", "311")
 
@@ -51,7 +53,7 @@ CHARLSON_HIERARCHY = (
 def _values(spark: SparkSession, rows, columns: str) -> DataFrame:
     """A small constant table as a SQL VALUES relation (planned locally)."""
     def lit(v):
-        return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+        return str(v) if isinstance(v, int) else sql_string(str(v))
     body = ", ".join("(" + ", ".join(lit(v) for v in row) + ")" for row in rows)
     return spark.sql(f"SELECT * FROM VALUES {body} AS t({columns})")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.codes import DEPRESSION_PREFIXES
@@ -43,6 +43,8 @@ def code_set_events(dx: DataFrame, prefixes: Sequence[str] = DEPRESSION_PREFIXES
 
     Matching is literal on the code text. Undated rows are dropped.
     """
+    if not prefixes:
+        raise ValueError("a code set needs at least one prefix")
     match = None
     for p in prefixes:
         cond = F.col("icd9").startswith(p)
@@ -217,8 +219,6 @@ def attrition_report(counts: DataFrame) -> DataFrame:
 
     The frame has one row per step (a handful), so a global window is fine.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy("step")
     prev = F.lag("n_remaining").over(w)
     return counts.select("step", "criterion", "n_remaining",

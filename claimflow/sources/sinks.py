@@ -82,17 +82,20 @@ def _as_report_text(df: DataFrame) -> DataFrame:
 
 
 def write_reports(reports: Mapping[str, DataFrame], out_dir: str,
-                  order_col: str = "ordinal") -> None:
+                  order_col: str = "ordinal", fallback_order_col: str = "step") -> None:
     """Write each report as one headered CSV file in `out_dir/<name>`, in report order.
 
-    `order_col`, when present, fixes the row order and is not written.
-    Fields holding a comma or quote are quoted, inner quotes doubled; NULL is
-    an empty field. A rerun rewrites each file in full.
+    Rows are ordered by `order_col`, which is not written, or else by
+    `fallback_order_col`. Fields holding a comma or quote are quoted, inner
+    quotes doubled; NULL is an empty field. A rerun rewrites each file in full.
+    Reports are small summaries, so each is written by a single task.
     """
     for name, df in reports.items():
         one = df.coalesce(1)
         if order_col in df.columns:
             one = one.sortWithinPartitions(order_col).drop(order_col)
+        elif fallback_order_col in df.columns:
+            one = one.sortWithinPartitions(fallback_order_col)
         (_as_report_text(one).write.mode("overwrite")
          .option("header", "true").option("escape", '"')
          .option("ignoreLeadingWhiteSpace", "false")

@@ -88,3 +88,41 @@ def test_approx_profile_within_two_percent(spark, medium):
     assert set(exact) == set(approx)
     for item, n in exact.items():
         assert abs(approx[item] - n) <= 0.02 * n, item
+
+
+def render(value) -> str:
+    if value is None:
+        return ""
+    if isinstance(value, float):
+        return repr(value)
+    return str(value)
+
+
+def test_report_lines_round_trip_exactly(spark, small):
+    import csv
+    import io
+
+    staged = S.staged_release(spark, small)
+    reports = J.study_reports(spark, staged)
+    lines = read_report_lines(spark, _written(spark, reports), S.REPORTS).collect()
+    by_report = {}
+    for r in lines:
+        by_report.setdefault(r["report"], {})[r["line_no"]] = r["line"]
+    for name, df in reports.items():
+        rows = sorted(df.collect(), key=lambda r: r[0])
+        cols = [c for c in df.columns if c != "ordinal"]
+        buf = io.StringIO()
+        writer = csv.writer(buf, lineterminator="\n")
+        writer.writerow(cols)
+        for row in rows:
+            writer.writerow([render(row[c]) for c in cols])
+        want = buf.getvalue().rstrip("\n").split("\n")
+        got = [by_report[name][i] for i in sorted(by_report[name])]
+        assert got == want, name
+
+
+def _written(spark, reports) -> str:
+    import tempfile
+    out = tempfile.mkdtemp(prefix="claimflow-reports-")
+    write_reports(reports, out)
+    return out
