@@ -214,6 +214,18 @@ def attrition_counts(flags: DataFrame, labels: Sequence[str] = STEP_LABELS) -> D
     return counts.selectExpr(f"inline(array({entries}))")
 
 
+def exclusion_audit(flags: DataFrame, labels: Sequence[str] = STEP_LABELS) -> DataFrame:
+    """Each base-population row with `last_step` passed and `left_at`, the
+    criterion that removed it (NULL for rows in the final cohort).
+
+    Rows with `last_step >= k` are exactly the rows counted at step k.
+    """
+    whens = " ".join(f"WHEN {k} THEN {sql_string(label)}"
+                     for k, label in enumerate(labels[1:], start=1))
+    return flags.selectExpr(*BASE_COLUMNS, "index_dt", "step AS last_step",
+                            f"CASE step {whens} END AS left_at")
+
+
 def attrition_report(counts: DataFrame) -> DataFrame:
     """Adds `excluded`: the previous step's count minus this one's, 0 for step 1.
 

@@ -326,6 +326,11 @@ def attrition_counts(spark: SparkSession, release_dir: str) -> DataFrame:
     return C.attrition_counts(S.study_flags(_staged(spark, release_dir)))
 
 
+def cohort_exclusions(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Where each base-population row leaves the study, for auditing attrition."""
+    return C.exclusion_audit(S.study_flags(_staged(spark, release_dir)))
+
+
 def attrition_report(spark: SparkSession, release_dir: str) -> DataFrame:
     return C.attrition_report(attrition_counts(spark, release_dir))
 

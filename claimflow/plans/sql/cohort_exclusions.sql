@@ -1,0 +1,40 @@
+-- Reference result of the cohort exclusions query (DuckDB), continuing staged_views.sql.
+, person_coverage AS (
+    SELECT bene_id,
+           count(DISTINCT year) FILTER (WHERE part_a_months = 12 AND part_b_months = 12
+                                          AND part_d_months = 12) = 2 AS enrolled,
+           coalesce(count(DISTINCT year) = 2 AND max(hmo_months) = 0, false) AS ffs
+    FROM stg_bene WHERE year IN (2008, 2009) GROUP BY bene_id
+),
+first_event AS (
+    SELECT bene_id, min(dx_dt) AS index_dt FROM dep_events
+    WHERE year(dx_dt) = 2009 GROUP BY bene_id
+),
+checked AS (
+    SELECT s.bene_id, s.birth_dt, s.sex, s.race_cd, s.death_dt, f.index_dt,
+           coalesce(date_diff('day', s.birth_dt, DATE '2009-01-01') / 365.25 >= 65, false) AS aged,
+           coalesce(p.enrolled, false) AS enrolled,
+           coalesce(p.ffs, false) AS ffs,
+           f.index_dt IS NOT NULL AS indexed,
+           NOT EXISTS (SELECT 1 FROM dep_events e WHERE e.bene_id = s.bene_id
+                       AND e.dx_dt >= CAST(f.index_dt - INTERVAL 365 DAY AS DATE)
+                       AND e.dx_dt < f.index_dt) AS new_dx,
+           (s.death_dt IS NULL OR s.death_dt >= f.index_dt) AS alive
+    FROM step1 s
+    LEFT JOIN person_coverage p ON p.bene_id = s.bene_id
+    LEFT JOIN first_event f ON f.bene_id = s.bene_id
+)
+SELECT bene_id, birth_dt, sex, race_cd, death_dt, index_dt,
+       CAST(CASE WHEN NOT aged THEN 1 WHEN NOT enrolled THEN 2 WHEN NOT ffs THEN 3
+                 WHEN NOT indexed THEN 4 WHEN NOT new_dx THEN 5
+                 WHEN NOT coalesce(alive, false) THEN 6 ELSE 7 END AS INTEGER) AS last_step,
+       CASE CASE WHEN NOT aged THEN 1 WHEN NOT enrolled THEN 2 WHEN NOT ffs THEN 3
+                 WHEN NOT indexed THEN 4 WHEN NOT new_dx THEN 5
+                 WHEN NOT coalesce(alive, false) THEN 6 ELSE 7 END
+            WHEN 1 THEN 'Aged 65 or older on Jan 1, 2009'
+            WHEN 2 THEN 'Continuous Part A, B, and D coverage in 2008-2009'
+            WHEN 3 THEN 'Fee-for-service only (no HMO months) in 2008-2009'
+            WHEN 4 THEN 'Depression diagnosis in 2009 (index date = first)'
+            WHEN 5 THEN 'New diagnosis: none in the prior 365 days'
+            WHEN 6 THEN 'Alive on the index date' END AS left_at
+FROM checked

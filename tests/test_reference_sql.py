@@ -47,7 +47,7 @@ JOBS = {
     "require_fee_for_service": J.require_fee_for_service,
     "assign_index_date": J.assign_index_date, "apply_washout": J.apply_washout,
     "require_alive_at_index": J.require_alive_at_index, "attrition_counts": J.attrition_counts,
-    "attrition_report": J.attrition_report, "first_event_after_index": J.first_event_after_index,
+    "attrition_report": J.attrition_report, "cohort_exclusions": J.cohort_exclusions, "first_event_after_index": J.first_event_after_index,
     "age_at_index": J.age_at_index, "death_within": J.death_within,
     "follow_up_time": J.follow_up_time, "attach_year_covariates": J.attach_year_covariates,
     "analysis_cohort": J.analysis_cohort, "analysis_cohort_any_death": J.analysis_cohort_any_death,
