@@ -90,6 +90,7 @@ def write_tables_twice(spark: SparkSession, release_dir: str) -> DataFrame:
 
 
 def study_reports(spark: SparkSession, staged: dict) -> dict[str, DataFrame]:
+    """The four study reports (lazy) over staged tables."""
     flags = S.study_flags(staged)
     final = C.cohort_step(flags, 7)
     cohort = S.final_cohort_outputs(spark, staged, final)["cohort"]
@@ -123,45 +124,55 @@ def apply_types_example(spark: SparkSession, release_dir: str) -> DataFrame:
 
 
 def stage_beneficiaries(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Typed beneficiary-years: one row per delivered row, dates, months and flags typed."""
     return T.stage_beneficiaries(_raw(spark, release_dir)["raw_bene"])
 
 
 def stage_inpatient(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Typed inpatient claims: ids, four dates, payment and DRG; no row dropped."""
     return T.stage_inpatient(_raw(spark, release_dir)["raw_inpatient"])
 
 
 def stage_outpatient(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Typed outpatient claims: ids, start and end dates, payment; no row dropped."""
     return T.stage_outpatient(_raw(spark, release_dir)["raw_outpatient"])
 
 
 def stage_drug_events(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Typed drug events: ids, fill date, product code, quantity, days supply, cost."""
     return T.stage_drug_events(_raw(spark, release_dir)["raw_pde"])
 
 
 def unpivot_outpatient_codes(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Outpatient diagnosis columns 1-10 as one row per non-empty code and position."""
     return T.unpivot_codes(_raw(spark, release_dir)["raw_outpatient"],
                            ["desynpuf_id", "clm_id", "clm_from_dt"])
 
 
 def stage_diagnoses(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Long diagnoses of both claim settings, dated by claim start."""
     raw = _raw(spark, release_dir)
     return T.stage_diagnoses({"inpatient": raw["raw_inpatient"],
                               "outpatient": raw["raw_outpatient"]})
 
 
 def latest_record(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Each person's most recent beneficiary-year row, whole."""
     return Q.latest_record(stage_beneficiaries(spark, release_dir))
 
 
 def death_dates(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Earliest recorded death date per person over all years."""
     return Q.death_dates(stage_beneficiaries(spark, release_dir))
 
 
 def profile(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Seven exact counts describing the staged release."""
     return S.release_profile(_staged(spark, release_dir))
 
 
 def approx_profile(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The release profile with the two person counts estimated by sketches."""
     s = _staged(spark, release_dir)
     return R.approx_profile(s["stg_bene"], s["stg_inpatient"], s["stg_outpatient"],
                             s["stg_pde"], s["stg_claim_dx"])
@@ -173,89 +184,108 @@ def _bene(spark, d):
 
 
 def dq_bene_duplicates(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Surplus beneficiary rows repeating a person-year."""
     return Q.unique(_bene(spark, release_dir), ["bene_id", "year"], Q.BENE_DUPLICATES)
 
 
 def dq_bene_birth_date(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Beneficiary-years with a missing or unparseable birth date."""
     return Q.not_null(_bene(spark, release_dir), "birth_dt", Q.BENE_BIRTH_DATE)
 
 
 def dq_bene_age(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Beneficiary-years with an age below 0 or above 110 on January 1."""
     return Q.violates(_bene(spark, release_dir), Q.implausible_age(), Q.BENE_AGE)
 
 
 def dq_bene_coverage_months(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Beneficiary-years with Part A or Part D months outside 0-12."""
     return Q.violates(_bene(spark, release_dir), Q.coverage_out_of_range(), Q.BENE_COVERAGE)
 
 
 def dq_bene_after_death(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Beneficiary-years for a year after the person's death."""
     bene = _bene(spark, release_dir)
     return Q.after_death(bene, "year", Q.death_dates(bene), Q.BENE_AFTER_DEATH, grain="year")
 
 
 def dq_inpatient_duplicates(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Surplus inpatient rows repeating a claim id and segment."""
     return Q.unique(stage_inpatient(spark, release_dir), ["clm_id", "segment"],
                     Q.IP_DUPLICATES)
 
 
 def dq_inpatient_start_date(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Inpatient claims with a missing or unparseable start date."""
     return Q.not_null(stage_inpatient(spark, release_dir), "from_dt", Q.IP_START_DATE)
 
 
 def dq_inpatient_date_order(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Inpatient claims that end before they start."""
     return Q.violates(stage_inpatient(spark, release_dir), Q.end_before_start(),
                       Q.IP_DATE_ORDER)
 
 
 def dq_inpatient_after_death(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Inpatient claims starting after the person's death."""
     return Q.after_death(stage_inpatient(spark, release_dir), "from_dt",
                          Q.death_dates(_bene(spark, release_dir)), Q.IP_AFTER_DEATH)
 
 
 def dq_inpatient_orphans(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Inpatient claims of persons in no beneficiary file."""
     return Q.orphans(stage_inpatient(spark, release_dir), _bene(spark, release_dir),
                      Q.IP_ORPHANS)
 
 
 def dq_inpatient_uncovered(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Inpatient claims in a year where the person has a zero Part A month row."""
     return Q.uncovered(stage_inpatient(spark, release_dir), "from_dt",
                        _bene(spark, release_dir), "part_a_months", Q.IP_UNCOVERED)
 
 
 def dq_outpatient_start_date(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Outpatient claims with a missing or unparseable start date."""
     return Q.not_null(stage_outpatient(spark, release_dir), "from_dt", Q.OP_START_DATE)
 
 
 def dq_outpatient_date_order(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Outpatient claims that end before they start."""
     return Q.violates(stage_outpatient(spark, release_dir), Q.end_before_start(),
                       Q.OP_DATE_ORDER)
 
 
 def dq_pde_fill_date(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Drug events with a missing or unparseable fill date."""
     return Q.not_null(stage_drug_events(spark, release_dir), "fill_dt", Q.PDE_FILL_DATE)
 
 
 def dq_pde_days_supply(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Drug events whose days supply is missing, not positive or above 365."""
     return Q.violates(stage_drug_events(spark, release_dir), Q.bad_days_supply(),
                       Q.PDE_DAYS_SUPPLY)
 
 
 def dq_pde_after_death(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Drug fills after the person's death."""
     return Q.after_death(stage_drug_events(spark, release_dir), "fill_dt",
                          Q.death_dates(_bene(spark, release_dir)), Q.PDE_AFTER_DEATH)
 
 
 def dq_pde_uncovered(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Drug fills in a year where the person has a zero Part D month row."""
     return Q.uncovered(stage_drug_events(spark, release_dir), "fill_dt",
                        _bene(spark, release_dir), "part_d_months", Q.PDE_UNCOVERED)
 
 
 def quality_report(spark: SparkSession, release_dir: str) -> DataFrame:
+    """All seventeen quality rules in report order, with the flagged percentage."""
     return S.quality_checks(_staged(spark, release_dir))
 
 
 # Code sets and comorbidity.
 def depression_events(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Distinct dated depression diagnosis events (any setting or position)."""
     return C.code_set_events(stage_diagnoses(spark, release_dir))
 
 
@@ -271,17 +301,20 @@ def _final_step(spark: SparkSession, release_dir: str, study: S.Study = S.DEPRES
 
 
 def baseline_conditions(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Charlson conditions of final-cohort members in the year before the index date."""
     staged, final = _final_step(spark, release_dir)
     return K.baseline_conditions(final, staged["stg_claim_dx"], charlson_codes(spark),
                                  lengths=prefix_lengths())
 
 
 def comorbidity_score(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Charlson score and condition count of final-cohort members with conditions."""
     return K.comorbidity_score(baseline_conditions(spark, release_dir),
                                charlson_hierarchy(spark))
 
 
 def population_comorbidity(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Charlson score of everyone with a 2009 record, over 2009 diagnoses."""
     staged = _staged(spark, release_dir)
     return K.population_comorbidity(staged["stg_bene"], staged["stg_claim_dx"],
                                     charlson_codes(spark), charlson_hierarchy(spark),
@@ -295,34 +328,42 @@ def _step(spark: SparkSession, release_dir: str, k: int) -> DataFrame:
 
 
 def base_population(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 1: every 2009 beneficiary row with its demographics."""
     return _step(spark, release_dir, 1)
 
 
 def require_min_age(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 2: rows aged 65 or older on 2009-01-01."""
     return _step(spark, release_dir, 2)
 
 
 def require_continuous_enrollment(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 3: full Part A, B and D coverage in 2008 and 2009."""
     return _step(spark, release_dir, 3)
 
 
 def require_fee_for_service(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 4: no HMO months in 2008 and 2009."""
     return _step(spark, release_dir, 4)
 
 
 def assign_index_date(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 5: a depression diagnosis in 2009; the first one is the index."""
     return _step(spark, release_dir, 5)
 
 
 def apply_washout(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 6: no depression diagnosis in the 365 days before the index."""
     return _step(spark, release_dir, 6)
 
 
 def require_alive_at_index(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Cohort step 7: alive on the index date; the final cohort."""
     return _step(spark, release_dir, 7)
 
 
 def attrition_counts(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Rows remaining after each of the seven cohort steps."""
     return C.attrition_counts(S.study_flags(_staged(spark, release_dir)))
 
 
@@ -332,44 +373,53 @@ def cohort_exclusions(spark: SparkSession, release_dir: str) -> DataFrame:
 
 
 def attrition_report(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The attrition table with the number excluded at each step."""
     return C.attrition_report(attrition_counts(spark, release_dir))
 
 
 # Outcomes and the analysis cohort.
 def first_event_after_index(spark: SparkSession, release_dir: str) -> DataFrame:
+    """First inpatient claim within a year after each member's index date."""
     staged, final = _final_step(spark, release_dir)
     return O.first_event_after_index(final, staged["stg_inpatient"])
 
 
 def age_at_index(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Whole years of age at the index date of each member."""
     return O.age_at_index(require_alive_at_index(spark, release_dir))
 
 
 def death_within(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Whether each member died within 365 days of the index date."""
     return O.death_within(require_alive_at_index(spark, release_dir))
 
 
 def follow_up_time(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Days each member is followed: to admission, death or one year."""
     staged, final = _final_step(spark, release_dir)
     return O.follow_up_time(final, O.first_event_dates(final, staged["stg_inpatient"]))
 
 
 def attach_year_covariates(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Each member paired with their 2009 chronic-condition depression flag."""
     staged, final = _final_step(spark, release_dir)
     return O.attach_year_covariates(final.select("bene_id", "index_dt"), staged["stg_bene"])
 
 
 def analysis_cohort(spark: SparkSession, release_dir: str,
                     study: S.Study = S.DEPRESSION_STUDY) -> DataFrame:
+    """The analysis-ready cohort: demographics, Charlson score and one-year outcomes."""
     staged, final = _final_step(spark, release_dir, study)
     return S.final_cohort_outputs(spark, staged, final, study)["cohort"]
 
 
 def analysis_cohort_any_death(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The analysis cohort with death taken from any year's record."""
     return analysis_cohort(spark, release_dir, S.Study(death_source=S.ANY_RECORD))
 
 
 def table_one(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Fourteen formatted baseline and outcome rows of the analysis cohort."""
     return R.table_one(analysis_cohort(spark, release_dir))
 
 
