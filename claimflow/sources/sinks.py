@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,10 +44,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def _success_marker_exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    """Whether a write to `folder` committed (Spark's `_SUCCESS` marker is present)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> None:
