@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.codes import DEPRESSION_PREFIXES
@@ -227,12 +227,8 @@ def exclusion_audit(flags: DataFrame, labels: Sequence[str] = STEP_LABELS) -> Da
 
 
 def attrition_report(counts: DataFrame) -> DataFrame:
-    """Adds `excluded`: the previous step's count minus this one's, 0 for step 1.
-
-    The frame has one row per step (a handful), so a global window is fine.
-    """
-    w = Window.orderBy("step")
-    prev = F.lag("n_remaining").over(w)
-    return counts.select("step", "criterion", "n_remaining",
-                         F.coalesce(prev - F.col("n_remaining"), F.lit(0)).cast("long")
-                         .alias("excluded"))
+    """Adds `excluded`: the previous step's count minus this one's, 0 for step 1."""
+    previous = counts.selectExpr("step + 1 AS step", "n_remaining AS previous")
+    return counts.join(previous, "step", "left").selectExpr(
+        "step", "criterion", "n_remaining",
+        "CAST(coalesce(previous - n_remaining, 0) AS BIGINT) AS excluded")
