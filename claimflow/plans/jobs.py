@@ -97,7 +97,8 @@ def study_reports(spark: SparkSession, staged: dict) -> dict[str, DataFrame]:
     return {
         "table_profile": S.release_profile(staged),
         "data_quality": S.quality_checks(staged),
-        "attrition": C.attrition_report(C.attrition_counts(flags)),
+        "attrition": C.attrition_report(C.attrition_counts(flags,
+                                                          S.DEPRESSION_STUDY.step_labels)),
         "table1": R.table_one(cohort),
     }
 
@@ -362,14 +363,18 @@ def require_alive_at_index(spark: SparkSession, release_dir: str) -> DataFrame:
     return _step(spark, release_dir, 7)
 
 
-def attrition_counts(spark: SparkSession, release_dir: str) -> DataFrame:
+def attrition_counts(spark: SparkSession, release_dir: str,
+                     study: S.Study = S.DEPRESSION_STUDY) -> DataFrame:
     """Rows remaining after each of the seven cohort steps."""
-    return C.attrition_counts(S.study_flags(_staged(spark, release_dir)))
+    return C.attrition_counts(S.study_flags(_staged(spark, release_dir), study),
+                              study.step_labels)
 
 
 def cohort_exclusions(spark: SparkSession, release_dir: str) -> DataFrame:
     """Where each base-population row leaves the study, for auditing attrition."""
-    return C.exclusion_audit(S.study_flags(_staged(spark, release_dir)))
+    study = S.DEPRESSION_STUDY
+    return C.exclusion_audit(S.study_flags(_staged(spark, release_dir), study),
+                             study.step_labels)
 
 
 def attrition_report(spark: SparkSession, release_dir: str) -> DataFrame:

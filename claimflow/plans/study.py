@@ -64,7 +64,24 @@ class Study:
     death_source: str = INDEX_YEAR_ROW
     covariates: Mapping[str, str] = field(
         default_factory=lambda: dict(O.DEFAULT_COVARIATES))
-    step_labels: Sequence[str] = C.STEP_LABELS
+    # Name of the code set in the step-5 label.
+    condition: str = "Depression"
+
+    @property
+    def step_labels(self) -> tuple[str, ...]:
+        """Attrition labels of the seven steps, worded from the parameters."""
+        years = sorted(self.enrollment_years)
+        span = f"{years[0]}-{years[-1]}" if len(years) > 1 else f"{years[0]}"
+        on = self.age_on
+        return (
+            f"Beneficiaries with a {self.index_year} record",
+            f"Aged {self.min_age:g} or older on {on:%b} {on.day}, {on.year}",
+            f"Continuous Part A, B, and D coverage in {span}",
+            f"Fee-for-service only (no HMO months) in {span}",
+            f"{self.condition} diagnosis in {self.index_year} (index date = first)",
+            f"New diagnosis: none in the prior {self.washout_days} days",
+            "Alive on the index date",
+        )
 
 
 DEPRESSION_STUDY = Study()
