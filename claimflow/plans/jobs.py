@@ -50,7 +50,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def ingest_raw_release(spark: SparkSession, release_dir: str) -> DataFrame:
     """Persist the raw layer; `table_name`, `n_rows`, `n_columns` as read back."""
     out = fresh_folder(spark, "raw")
-    write_tables(_raw(spark, release_dir), out)
+    write_tables(_raw(spark, release_dir), out, parallel=4)
     frames = []
     for name in S.RAW_TABLES:
         df = read_table(spark, out, name)
@@ -63,7 +63,7 @@ def ingest_raw_release(spark: SparkSession, release_dir: str) -> DataFrame:
 def stage_release_job(spark: SparkSession, release_dir: str) -> DataFrame:
     """Persist the five staged tables; `table_name`, `n_rows` as read back."""
     out = fresh_folder(spark, "staged")
-    write_tables(_staged(spark, release_dir), out)
+    write_tables(_staged(spark, release_dir), out, parallel=5)
     return S.output_counts(spark, out, S.STAGED_TABLES)
 
 
@@ -76,8 +76,8 @@ def write_tables_twice(spark: SparkSession, release_dir: str) -> DataFrame:
     """Write the staged tables twice to one folder; counts of rows and distinct rows."""
     out = fresh_folder(spark, "write-tables")
     staged = _staged(spark, release_dir)
-    write_tables(staged, out)
-    write_tables(staged, out)
+    write_tables(staged, out, parallel=5)
+    write_tables(staged, out, parallel=5)
     frames = []
     for name in S.STAGED_TABLES:
         df = read_table(spark, out, name)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
 from claimflow.operators import staging as T
 from claimflow.sources.raw import load_release
-from claimflow.sources.sinks import read_table, write_reports, write_tables
+from claimflow.sources.sinks import read_table, run_concurrently, write_reports, write_tables
 
 RAW_TABLES = ("raw_bene", "raw_inpatient", "raw_outpatient", "raw_pde")
 STAGED_TABLES = ("stg_bene", "stg_inpatient", "stg_outpatient", "stg_pde", "stg_claim_dx")
@@ -138,20 +137,6 @@ def release_profile(staged: Mapping[str, DataFrame]) -> DataFrame:
                      staged["stg_pde"], staged["stg_claim_dx"])
 
 
-def _run_all(task: Callable[[str], str], names: list[str],
-             on_done: Callable[[str], None] | None, parallel: int) -> None:
-    """Run `task` per name, as concurrent Spark jobs when `parallel` > 1."""
-    if parallel <= 1 or len(names) <= 1:
-        for name in map(task, names):
-            if on_done:
-                on_done(name)
-        return
-    with ThreadPoolExecutor(max_workers=min(parallel, len(names))) as pool:
-        for name in pool.map(task, names):
-            if on_done:
-                on_done(name)
-
-
 class _Writer:
     """Writes one layer of outputs concurrently and reads tables back."""
 
@@ -188,7 +173,7 @@ class _Writer:
             if kind != "action" and self.on_written:
                 self.on_written(name)
 
-        _run_all(one, keys, done, self.parallel)
+        run_concurrently(one, keys, done, self.parallel)
         back = {name: read_table(self.spark, self.out_dir, name, df.schema)
                 for name, df in tables.items()}
         return {**back, **results}

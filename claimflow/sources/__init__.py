@@ -12,6 +12,7 @@ from claimflow.sources.raw import (
 )
 from claimflow.sources.sinks import (
     fresh_folder,
+    run_concurrently,
     read_report_lines,
     read_table,
     shared_folder,
@@ -25,6 +26,7 @@ __all__ = [
     "CSV_RELEASE_FILES",
     "PARQUET_RELEASE_FILES",
     "fresh_folder",
+    "run_concurrently",
     "load_release",
     "read_raw_csv",
     "read_raw_table",

@@ -11,7 +11,8 @@ that marker, so output of a stopped run is never read as if it were whole.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,36 @@ def _success_marker_exists(spark: SparkSession, folder: str) -> bool:
     return True
 
 
-def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> None:
-    """Persist named tables as `out_dir/<name>` Parquet, replacing earlier output."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+def run_concurrently(task: Callable[[str], str], names: Sequence[str],
+                     on_done: Callable[[str], None] | None = None, parallel: int = 1) -> None:
+    """Run `task(name)` for every name, as concurrent Spark jobs when `parallel` > 1.
+
+    Spark schedules jobs submitted from several threads side by side, which
+    keeps the cluster busy when each output alone is small. `on_done` is
+    called in order with each finished name.
+    """
+    names = list(names)
+    if parallel <= 1 or len(names) <= 1:
+        for name in map(task, names):
+            if on_done:
+                on_done(name)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(names))) as pool:
+        for name in pool.map(task, names):
+            if on_done:
+                on_done(name)
+
+
+def write_tables(tables: Mapping[str, DataFrame], out_dir: str, parallel: int = 1) -> None:
+    """Persist named tables as `out_dir/<name>` Parquet, replacing earlier output.
+
+    With `parallel` > 1 the tables are written as concurrent jobs.
+    """
+    def one(name: str) -> str:
+        tables[name].write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        return name
+
+    run_concurrently(one, list(tables), parallel=parallel)
 
 
 def read_table(spark: SparkSession, out_dir: str, name: str,
