@@ -38,19 +38,23 @@ def _year_start(year: int) -> Column:
     return F.lit(dt.date(year, 1, 1))
 
 
-def code_set_events(dx: DataFrame, prefixes: Sequence[str] = DEPRESSION_PREFIXES) -> DataFrame:
-    """Distinct dated events `(bene_id, dx_dt)` with a code starting with a prefix.
-
-    Matching is literal on the code text. Undated rows are dropped.
-    """
+def code_set_rows(dx: DataFrame, prefixes: Sequence[str] = DEPRESSION_PREFIXES) -> DataFrame:
+    """Dated diagnosis rows `(bene_id, dx_dt)` with a code of the set, repeats kept."""
     if not prefixes:
         raise ValueError("a code set needs at least one prefix")
     match = None
     for p in prefixes:
         cond = F.col("icd9").startswith(p)
         match = cond if match is None else (match | cond)
-    return (dx.where(F.col("dx_dt").isNotNull() & match)
-            .select("bene_id", "dx_dt").distinct())
+    return dx.where(F.col("dx_dt").isNotNull() & match).select("bene_id", "dx_dt")
+
+
+def code_set_events(dx: DataFrame, prefixes: Sequence[str] = DEPRESSION_PREFIXES) -> DataFrame:
+    """Distinct dated events `(bene_id, dx_dt)` with a code starting with a prefix.
+
+    Matching is literal on the code text. Undated rows are dropped.
+    """
+    return code_set_rows(dx, prefixes).distinct()
 
 
 def base_population(bene: DataFrame, year: int = 2009) -> DataFrame:
@@ -69,6 +73,27 @@ def require_min_age(cohort: DataFrame, on: dt.date = dt.date(2009, 1, 1),
     return cohort.where(age_ok(on, years))
 
 
+def _enrollment_aggs(years: Sequence[int], parts: Sequence[str]) -> list[Column]:
+    """`enrolled` and `fee_for_service` aggregates over a person's rows of `years`.
+
+    Rows without a year (other sources in a union) are ignored.
+    """
+    full = None
+    for p in parts:
+        cond = F.col(p) == 12
+        full = cond if full is None else (full & cond)
+    full = F.coalesce(full, F.lit(False))
+    enrolled = present = None
+    for y in years:
+        in_year = F.col("year") == y
+        has = F.coalesce(F.max(in_year), F.lit(False))
+        has_full = F.coalesce(F.max(in_year & full), F.lit(False))
+        present = has if present is None else (present & has)
+        enrolled = has_full if enrolled is None else (enrolled & has_full)
+    ffs = present & F.coalesce(F.max("hmo_months") == 0, F.lit(False))
+    return [enrolled.alias("enrolled"), ffs.alias("fee_for_service")]
+
+
 def enrollment_facts(bene: DataFrame, years: Sequence[int] = (2008, 2009),
                      parts: Sequence[str] = COVERAGE_PARTS) -> DataFrame:
     """Per person over `years`: `enrolled` and `fee_for_service`.
@@ -78,23 +103,8 @@ def enrollment_facts(bene: DataFrame, years: Sequence[int] = (2008, 2009),
     month count over those rows is 0 (all-NULL fails). One aggregate with
     map-side combining; no distinct aggregation.
     """
-    full = None
-    for p in parts:
-        cond = F.col(p) == 12
-        full = cond if full is None else (full & cond)
-    full = F.coalesce(full, F.lit(False))
-    has_year = [F.max(F.col("year") == y) for y in years]
-    full_year = [F.max((F.col("year") == y) & full) for y in years]
-    enrolled = full_year[0]
-    present = has_year[0]
-    for c in full_year[1:]:
-        enrolled = enrolled & c
-    for c in has_year[1:]:
-        present = present & c
-    ffs = present & F.coalesce(F.max("hmo_months") == 0, F.lit(False))
     return (bene.where(F.col("year").isin(list(years)))
-            .groupBy("bene_id")
-            .agg(enrolled.alias("enrolled"), ffs.alias("fee_for_service")))
+            .groupBy("bene_id").agg(*_enrollment_aggs(years, parts)))
 
 
 def require_continuous_enrollment(cohort: DataFrame, bene: DataFrame,
@@ -142,6 +152,19 @@ def require_alive_at_index(cohort: DataFrame) -> DataFrame:
     return cohort.where(alive_ok())
 
 
+def _index_aggs(year: int) -> list[Column]:
+    """First event date in `year` and last event date before it, over `dx_dt`."""
+    start, end = _year_start(year), _year_start(year + 1)
+    in_year = (F.col("dx_dt") >= start) & (F.col("dx_dt") < end)
+    return [F.min(F.when(in_year, F.col("dx_dt"))).alias("index_dt"),
+            F.max(F.when(F.col("dx_dt") < start, F.col("dx_dt"))).alias("last_prior_dt")]
+
+
+def _washout_ok(days: int) -> Column:
+    return (F.col("last_prior_dt").isNull()
+            | (F.col("last_prior_dt") < F.date_sub("index_dt", days)))
+
+
 def index_facts(events: DataFrame, year: int = 2009, days: int = 365) -> DataFrame:
     """Per person: `index_dt` (first event in `year`) and `washout_ok`.
 
@@ -150,16 +173,27 @@ def index_facts(events: DataFrame, year: int = 2009, days: int = 365) -> DataFra
     latest such event is older than `index_dt - days`. Both facts come
     from one aggregate, with no self-join of the events.
     """
-    start, end = _year_start(year), _year_start(year + 1)
-    in_year = (F.col("dx_dt") >= start) & (F.col("dx_dt") < end)
-    facts = events.groupBy("bene_id").agg(
-        F.min(F.when(in_year, F.col("dx_dt"))).alias("index_dt"),
-        F.max(F.when(F.col("dx_dt") < start, F.col("dx_dt"))).alias("last_prior_dt"),
-    )
-    washout = (F.col("last_prior_dt").isNull()
-               | (F.col("last_prior_dt") < F.date_sub("index_dt", days)))
+    facts = events.groupBy("bene_id").agg(*_index_aggs(year))
     return facts.where(F.col("index_dt").isNotNull()).select(
-        "bene_id", "index_dt", washout.alias("washout_ok"))
+        "bene_id", "index_dt", _washout_ok(days).alias("washout_ok"))
+
+
+def person_facts(bene: DataFrame, events: DataFrame, year: int = 2009,
+                 enrollment_years: Sequence[int] = (2008, 2009),
+                 parts: Sequence[str] = COVERAGE_PARTS, washout_days: int = 365) -> DataFrame:
+    """Enrollment, fee-for-service, index date and washout per person, in one aggregate.
+
+    Beneficiary rows of the enrollment years and event rows (`bene_id`,
+    `dx_dt`; repeats allowed, since only minima and maxima are taken) are
+    stacked and grouped once by person, so one shuffle serves four criteria.
+    """
+    rows = bene.where(F.col("year").isin(list(enrollment_years))).select(
+        "bene_id", "year", *parts, "hmo_months", F.lit(None).cast("date").alias("dx_dt"))
+    ev = events.select("bene_id", "dx_dt")
+    facts = rows.unionByName(ev, allowMissingColumns=True).groupBy("bene_id").agg(
+        *_enrollment_aggs(enrollment_years, parts), *_index_aggs(year))
+    return facts.select("bene_id", "enrolled", "fee_for_service", "index_dt",
+                        _washout_ok(washout_days).alias("washout_ok"))
 
 
 def cohort_flags(bene: DataFrame, events: DataFrame, *, year: int = 2009,
@@ -176,8 +210,8 @@ def cohort_flags(bene: DataFrame, events: DataFrame, *, year: int = 2009,
     if deaths is not None:
         base = (base.drop("death_dt").join(deaths, "bene_id", "left")
                 .select(*BASE_COLUMNS))
-    flags = (base.join(enrollment_facts(bene, enrollment_years), "bene_id", "left")
-             .join(index_facts(events, year, washout_days), "bene_id", "left"))
+    flags = base.join(person_facts(bene, events, year, enrollment_years,
+                                   washout_days=washout_days), "bene_id", "left")
     passes = [
         age_ok(age_on, min_age),
         F.col("enrolled"),

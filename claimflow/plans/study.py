@@ -108,7 +108,7 @@ def study_flags(staged: Mapping[str, DataFrame], study: Study = DEPRESSION_STUDY
     """Criterion flags of the base population (see `cohort_flags`)."""
     bene = staged["stg_bene"]
     if events is None:
-        events = C.code_set_events(staged["stg_claim_dx"], study.prefixes)
+        events = C.code_set_rows(staged["stg_claim_dx"], study.prefixes)
     deaths = Q.death_dates(bene) if study.death_source == ANY_RECORD else None
     return C.cohort_flags(bene, events, year=study.index_year, age_on=study.age_on,
                           min_age=study.min_age, enrollment_years=study.enrollment_years,
