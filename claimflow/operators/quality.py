@@ -214,12 +214,12 @@ ROWS_AFTER_DEATH_YEAR = (
     "(acc, e) -> acc + e.value.n) END")
 
 
-def _claims_vs_persons(claims: DataFrame, date_col: str, persons: DataFrame,
-                       extra: dict[str, str]) -> DataFrame:
-    """Claims collapsed per (person, date), then joined once to the person summary."""
-    daily = claims.groupBy("bene_id", date_col).agg(*_aggs(n="count(1)", **extra))
-    facts = persons.selectExpr("bene_id", "death_dt", "by_year", "true AS known")
-    return daily.join(facts, "bene_id", "left")
+def _claims_daily(claims: DataFrame, date_col: str, source: str, order_bad: str,
+                  supply_bad: str) -> DataFrame:
+    """Claims collapsed per (person, date) with map-side combining."""
+    return claims.groupBy("bene_id", F.col(date_col).alias("dt")).agg(*_aggs(
+        n="count(1)", order_bad=order_bad, supply_bad=supply_bad)).withColumn(
+        "source", F.lit(source))
 
 
 def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
@@ -227,6 +227,9 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
     """All seventeen default rules: `ordinal`, `check_name`, `n_flagged`,
     `n_records`, `pct_flagged` (3 decimals, half away from zero; NULL for an
     empty table).
+
+    Inpatient and drug-event rows, each collapsed per (person, date), are
+    stacked and joined once to the per-person summary.
     """
     persons = person_summary(bene)
     bene_rows = _rule_rows(
@@ -238,19 +241,35 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
          (BENE_AGE, "age_bad", "n"), (BENE_COVERAGE, "coverage_bad", "n"),
          (BENE_AFTER_DEATH, "after_death", "n")])
 
-    ip = _claims_vs_persons(inpatient, "from_dt", persons,
-                            {"order_bad": f"count_if({END_BEFORE_START_SQL})"})
-    ip_rows = _rule_rows(
-        ip.agg(*_aggs(
-            n="sum(n)",
-            start_null="sum(CASE WHEN from_dt IS NULL THEN n END)",
-            order_bad="sum(order_bad)",
-            after_death="sum(CASE WHEN from_dt > death_dt THEN n END)",
-            orphans="sum(CASE WHEN known IS NULL THEN n END)",
-            uncovered="sum(n * coalesce(element_at(by_year, year(from_dt)).zero_a, 0))")),
-        [(IP_START_DATE, "start_null", "n"), (IP_DATE_ORDER, "order_bad", "n"),
-         (IP_AFTER_DEATH, "after_death", "n"), (IP_ORPHANS, "orphans", "n"),
-         (IP_UNCOVERED, "uncovered", "n")])
+    daily = (_claims_daily(inpatient, "from_dt", "ip", f"count_if({END_BEFORE_START_SQL})",
+                           "CAST(0 AS BIGINT)")
+             .unionByName(_claims_daily(pde, "fill_dt", "rx", "CAST(0 AS BIGINT)",
+                                        f"count_if({bad_days_supply_sql()})")))
+    facts = persons.selectExpr("bene_id", "death_dt", "by_year", "true AS known")
+    joined = daily.join(facts, "bene_id", "left")
+
+    def of(source: str, value: str) -> str:
+        return f"sum(CASE WHEN source = '{source}' THEN {value} END)"
+
+    zero = "coalesce(element_at(by_year, year(dt)).{}, 0)"
+    claim_rows = _rule_rows(
+        joined.agg(*_aggs(
+            ip_n=of("ip", "n"),
+            ip_start_null=of("ip", "CASE WHEN dt IS NULL THEN n END"),
+            ip_order_bad=of("ip", "order_bad"),
+            ip_after_death=of("ip", "CASE WHEN dt > death_dt THEN n END"),
+            ip_orphans=of("ip", "CASE WHEN known IS NULL THEN n END"),
+            ip_uncovered=of("ip", "n * " + zero.format("zero_a")),
+            rx_n=of("rx", "n"),
+            rx_fill_null=of("rx", "CASE WHEN dt IS NULL THEN n END"),
+            rx_supply_bad=of("rx", "supply_bad"),
+            rx_after_death=of("rx", "CASE WHEN dt > death_dt THEN n END"),
+            rx_uncovered=of("rx", "n * " + zero.format("zero_d")))),
+        [(IP_START_DATE, "ip_start_null", "ip_n"), (IP_DATE_ORDER, "ip_order_bad", "ip_n"),
+         (IP_AFTER_DEATH, "ip_after_death", "ip_n"), (IP_ORPHANS, "ip_orphans", "ip_n"),
+         (IP_UNCOVERED, "ip_uncovered", "ip_n"),
+         (PDE_FILL_DATE, "rx_fill_null", "rx_n"), (PDE_DAYS_SUPPLY, "rx_supply_bad", "rx_n"),
+         (PDE_AFTER_DEATH, "rx_after_death", "rx_n"), (PDE_UNCOVERED, "rx_uncovered", "rx_n")])
     ip_dup = _rule_rows(
         inpatient.groupBy("clm_id", "segment").agg(F.count(F.lit(1)).alias("n"))
         .agg(*_aggs(n="sum(n)", dup="sum(n) - count(1)")),
@@ -262,20 +281,7 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
             order_bad=f"count_if({END_BEFORE_START_SQL})")),
         [(OP_START_DATE, "start_null", "n"), (OP_DATE_ORDER, "order_bad", "n")])
 
-    rx = _claims_vs_persons(pde, "fill_dt", persons,
-                            {"supply_bad": f"count_if({bad_days_supply_sql()})"})
-    rx_rows = _rule_rows(
-        rx.agg(*_aggs(
-            n="sum(n)",
-            fill_null="sum(CASE WHEN fill_dt IS NULL THEN n END)",
-            supply_bad="sum(supply_bad)",
-            after_death="sum(CASE WHEN fill_dt > death_dt THEN n END)",
-            uncovered="sum(n * coalesce(element_at(by_year, year(fill_dt)).zero_d, 0))")),
-        [(PDE_FILL_DATE, "fill_null", "n"), (PDE_DAYS_SUPPLY, "supply_bad", "n"),
-         (PDE_AFTER_DEATH, "after_death", "n"), (PDE_UNCOVERED, "uncovered", "n")])
-
-    rows = (bene_rows.unionByName(ip_dup).unionByName(ip_rows).unionByName(op_rows)
-            .unionByName(rx_rows))
+    rows = bene_rows.unionByName(ip_dup).unionByName(claim_rows).unionByName(op_rows)
     return with_percent(rows)
 
 
