@@ -1,10 +1,10 @@
 """Running counts of the single-table claim and drug-event quality rules.
 
 Each arriving row adds to a global count per rule, kept in streaming state;
-the duplicate-claim rule keeps the set of claim keys seen so far. Both
-results are tiny and are rewritten in full after every micro-batch, so a
-replayed batch after a restart rewrites the same snapshot instead of
-adding to it.
+the duplicate-claim rule also keeps the set of claim keys seen so far. The
+result is tiny and is rewritten in full after every micro-batch, so a
+replayed batch after a restart rewrites the same snapshot instead of adding
+to it.
 """
 
 from __future__ import annotations
@@ -50,55 +50,60 @@ def _snapshot(path: str):
     return write
 
 
+DISTINCT_KEYS = "inpatient: distinct claim id + segment"
+
+
 def start_quality_count_streams(spark: SparkSession, sources: Mapping[str, tuple[str, str]],
                                 work_dir: str, max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> list[StreamingQuery]:
-    """Start the two counting streams over the claim and drug-event files.
+    """Start the counting stream over the claim and drug-event files.
 
     `sources` maps `inpatient`, `outpatient` and `pde` to (folder, file glob).
-    State and progress live in `work_dir/checkpoint-*`, results in
-    `work_dir/counts` and `work_dir/claim_keys`. Starting again with the
-    same `work_dir` resumes where the last run stopped; `available_now`
-    False processes a single micro-batch.
+    One streaming query counts, per rule, the rows seen and the rows flagged;
+    first occurrences of each inpatient claim key (kept in de-duplication
+    state) are counted alongside, which gives the duplicate rule. State and
+    progress live in `work_dir/checkpoint-counts`, the latest result in
+    `work_dir/counts`. Starting again with the same `work_dir` resumes where
+    the last run stopped; `available_now` False processes one micro-batch.
     """
     def stream(table: str) -> DataFrame:
         folder, glob = sources[table]
         return read_table_stream(spark, folder, glob, max_files_per_trigger)
 
     ip = stream("inpatient")
-    counts = (rule_flags(ip, stream("outpatient"), stream("pde"))
+    first_keys = (T.stage_inpatient(ip).select("clm_id", "segment")
+                  .dropDuplicates(["clm_id", "segment"])
+                  .select(F.lit("inpatient").alias("source"),
+                          F.lit(DISTINCT_KEYS).alias("check_name"),
+                          F.lit(False).alias("flagged")))
+    counts = (rule_flags(ip, stream("outpatient"), stream("pde")).unionByName(first_keys)
               .groupBy("source", "check_name")
               .agg(F.count_if("flagged").alias("n_flagged"),
                    F.count(F.lit(1)).alias("n_records")))
-    keys = (T.stage_inpatient(ip).select("clm_id", "segment")
-            .dropDuplicates(["clm_id", "segment"])
-            .groupBy().agg(F.count(F.lit(1)).alias("n_distinct")))
-
-    queries = []
-    for name, df in (("counts", counts), ("claim_keys", keys)):
-        writer = (df.writeStream.outputMode("complete")
-                  .option("checkpointLocation", f"{work_dir}/checkpoint-{name}")
-                  .foreachBatch(_snapshot(f"{work_dir}/{name}")))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
-        queries.append(writer.start())
-    return queries
+    writer = (counts.writeStream.outputMode("complete")
+              .option("checkpointLocation", f"{work_dir}/checkpoint-counts")
+              .foreachBatch(_snapshot(f"{work_dir}/counts")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
+    return [writer.start()]
 
 
 def quality_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The seven rule rows from the streams' latest snapshots."""
+    """The seven rule rows from the stream's latest snapshot."""
     counts = spark.read.parquet(f"{work_dir}/counts")
-    keys = spark.read.parquet(f"{work_dir}/claim_keys").withColumn("source", F.lit("inpatient"))
-    ip_rows = counts.where(F.col("check_name") == Q.IP_START_DATE).select("source", "n_records")
+    rules = counts.where(F.col("check_name") != DISTINCT_KEYS)
+    keys = counts.where(F.col("check_name") == DISTINCT_KEYS).selectExpr(
+        "source", "n_records AS n_distinct")
+    ip_rows = rules.where(F.col("check_name") == Q.IP_START_DATE).select("source", "n_records")
     dup = ip_rows.join(keys, "source").select(
         F.lit(Q.IP_DUPLICATES).alias("check_name"),
         (F.col("n_records") - F.col("n_distinct")).cast("long").alias("n_flagged"),
         F.col("n_records").cast("long").alias("n_records"))
-    return counts.select("check_name", F.col("n_flagged").cast("long"),
-                         F.col("n_records").cast("long")).unionByName(dup)
+    return rules.select("check_name", F.col("n_flagged").cast("long"),
+                        F.col("n_records").cast("long")).unionByName(dup)
 
 
 def stream_quality_counts(spark: SparkSession, release_dir: str) -> DataFrame:
-    """Run the counting streams over a release to completion; the final counts."""
+    """Run the counting stream over a release to completion; the final counts."""
     work = fresh_folder(spark, "stream-quality")
     for q in start_quality_count_streams(spark, release_sources(release_dir), work):
         q.awaitTermination()
