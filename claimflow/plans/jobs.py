@@ -39,6 +39,21 @@ def _raw(spark: SparkSession, release_dir: str) -> dict:
     return RAW.load_release(spark, release_dir)
 
 
+def _raw_table(spark: SparkSession, release_dir: str, table: str) -> DataFrame:
+    """One delivered table (`inpatient`, `outpatient` or `pde`) as text."""
+    return RAW.read_raw_table(
+        spark, f"{release_dir.rstrip('/')}/{RAW.PARQUET_RELEASE_FILES[table]}",
+        columns=RAW.RELEASE_LAYOUT[table])
+
+
+def _raw_bene(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The three yearly beneficiary files stacked with their year."""
+    files = RAW.PARQUET_RELEASE_FILES["bene"]
+    return RAW.union_by_year({
+        y: RAW.read_raw_table(spark, f"{release_dir.rstrip('/')}/{files[y]}",
+                              columns=RAW.RELEASE_LAYOUT["bene"]) for y in RAW.BENE_YEARS})
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -126,35 +141,34 @@ def apply_types_example(spark: SparkSession, release_dir: str) -> DataFrame:
 
 def stage_beneficiaries(spark: SparkSession, release_dir: str) -> DataFrame:
     """Typed beneficiary-years: one row per delivered row, dates, months and flags typed."""
-    return T.stage_beneficiaries(_raw(spark, release_dir)["raw_bene"])
+    return T.stage_beneficiaries(_raw_bene(spark, release_dir))
 
 
 def stage_inpatient(spark: SparkSession, release_dir: str) -> DataFrame:
     """Typed inpatient claims: ids, four dates, payment and DRG; no row dropped."""
-    return T.stage_inpatient(_raw(spark, release_dir)["raw_inpatient"])
+    return T.stage_inpatient(_raw_table(spark, release_dir, "inpatient"))
 
 
 def stage_outpatient(spark: SparkSession, release_dir: str) -> DataFrame:
     """Typed outpatient claims: ids, start and end dates, payment; no row dropped."""
-    return T.stage_outpatient(_raw(spark, release_dir)["raw_outpatient"])
+    return T.stage_outpatient(_raw_table(spark, release_dir, "outpatient"))
 
 
 def stage_drug_events(spark: SparkSession, release_dir: str) -> DataFrame:
     """Typed drug events: ids, fill date, product code, quantity, days supply, cost."""
-    return T.stage_drug_events(_raw(spark, release_dir)["raw_pde"])
+    return T.stage_drug_events(_raw_table(spark, release_dir, "pde"))
 
 
 def unpivot_outpatient_codes(spark: SparkSession, release_dir: str) -> DataFrame:
     """Outpatient diagnosis columns 1-10 as one row per non-empty code and position."""
-    return T.unpivot_codes(_raw(spark, release_dir)["raw_outpatient"],
+    return T.unpivot_codes(_raw_table(spark, release_dir, "outpatient"),
                            ["desynpuf_id", "clm_id", "clm_from_dt"])
 
 
 def stage_diagnoses(spark: SparkSession, release_dir: str) -> DataFrame:
     """Long diagnoses of both claim settings, dated by claim start."""
-    raw = _raw(spark, release_dir)
-    return T.stage_diagnoses({"inpatient": raw["raw_inpatient"],
-                              "outpatient": raw["raw_outpatient"]})
+    return T.stage_diagnoses({"inpatient": _raw_table(spark, release_dir, "inpatient"),
+                              "outpatient": _raw_table(spark, release_dir, "outpatient")})
 
 
 def latest_record(spark: SparkSession, release_dir: str) -> DataFrame:
