@@ -24,7 +24,7 @@ STREAM_CHECKS = (Q.IP_START_DATE, Q.IP_DATE_ORDER, Q.OP_START_DATE, Q.OP_DATE_OR
                  Q.PDE_FILL_DATE, Q.PDE_DAYS_SUPPLY, Q.IP_DUPLICATES)
 
 
-def _checks(df: DataFrame, source: str, checks: list[tuple[str, object]]) -> DataFrame:
+def _flag_rows(df: DataFrame, source: str, checks: list[tuple[str, object]]) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(name).alias("check_name"),
                                  F.coalesce(pred, F.lit(False)).alias("flagged"))
                         for name, pred in checks])
@@ -36,11 +36,11 @@ def rule_flags(inpatient: DataFrame, outpatient: DataFrame, pde: DataFrame) -> D
     ip = T.stage_inpatient(inpatient)
     op = T.stage_outpatient(outpatient)
     rx = T.stage_drug_events(pde)
-    return (_checks(ip, "inpatient", [(Q.IP_START_DATE, F.col("from_dt").isNull()),
+    return (_flag_rows(ip, "inpatient", [(Q.IP_START_DATE, F.col("from_dt").isNull()),
                                       (Q.IP_DATE_ORDER, Q.end_before_start())])
-            .unionByName(_checks(op, "outpatient", [(Q.OP_START_DATE, F.col("from_dt").isNull()),
+            .unionByName(_flag_rows(op, "outpatient", [(Q.OP_START_DATE, F.col("from_dt").isNull()),
                                                     (Q.OP_DATE_ORDER, Q.end_before_start())]))
-            .unionByName(_checks(rx, "pde", [(Q.PDE_FILL_DATE, F.col("fill_dt").isNull()),
+            .unionByName(_flag_rows(rx, "pde", [(Q.PDE_FILL_DATE, F.col("fill_dt").isNull()),
                                              (Q.PDE_DAYS_SUPPLY, Q.bad_days_supply())])))
 
 
