@@ -339,7 +339,22 @@ def population_comorbidity(spark: SparkSession, release_dir: str) -> DataFrame:
 
 # Cohort steps.
 def _step(spark: SparkSession, release_dir: str, k: int) -> DataFrame:
-    return C.cohort_step(S.study_flags(_staged(spark, release_dir)), k)
+    """Rows remaining after step k.
+
+    Steps 1-4 need only beneficiary rows, so they apply the single-step
+    operators; from step 5 on the criterion flags (which read diagnoses) are used.
+    """
+    if k >= 5:
+        return C.cohort_step(S.study_flags(_staged(spark, release_dir)), k)
+    bene = T.stage_beneficiaries(_raw_bene(spark, release_dir))
+    rows = C.base_population(bene)
+    if k >= 2:
+        rows = C.require_min_age(rows)
+    if k >= 3:
+        facts = C.enrollment_facts(bene)
+        keep = F.col("enrolled") & (F.col("fee_for_service") if k >= 4 else F.lit(True))
+        rows = rows.join(facts.where(keep).select("bene_id"), "bene_id", "left_semi")
+    return rows
 
 
 def base_population(spark: SparkSession, release_dir: str) -> DataFrame:
