@@ -55,8 +55,12 @@ JOBS = {
 }
 # On the data with nulls, repeated rows and repeated keys: the jobs whose
 # joins and aggregates are most sensitive to them.
-ODD_JOBS = ("quality_report", "analysis_cohort", "attrition_report", "population_comorbidity",
-            "profile", "table_one")
+ODD_JOBS = tuple(sorted(
+    ["quality_report", "analysis_cohort", "analysis_cohort_any_death", "attrition_report",
+     "cohort_exclusions", "population_comorbidity", "profile", "table_one", "stage_diagnoses",
+     "stage_beneficiaries", "stage_drug_events", "code_set_events", "death_dates",
+     "baseline_conditions", "comorbidity_score", "require_alive_at_index"]
+    + [name for name in JOBS if name.startswith("dq_")]))
 
 
 def norm(v):
