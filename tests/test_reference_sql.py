@@ -78,12 +78,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date",
+              "DOUBLE": "double", "BOOLEAN": "boolean"}
+
+
 def check(spark, folder: str, name: str) -> None:
     df = JOBS[name](spark, folder)
     got = Counter(tuple(norm(x) for x in r) for r in df.collect())
-    res = duck(folder).execute(reference_sql(name))
-    want = Counter(tuple(norm(x) for x in r) for r in res.fetchall())
-    assert df.columns == [d[0] for d in res.description]
+    con = duck(folder)
+    sql = reference_sql(name)
+    described = con.execute(f"DESCRIBE {sql}").fetchall()
+    assert df.dtypes == [(r[0], DUCK_TYPES.get(str(r[1]), str(r[1]))) for r in described]
+    want = Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
     assert got == want
 
 
