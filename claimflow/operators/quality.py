@@ -285,6 +285,17 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
     return with_percent(rows)
 
 
+def combine_rules(rules: Sequence[DataFrame]) -> DataFrame:
+    """A report of custom rules: each one-row rule frame (from the constructors
+    above) in the given order, with `ordinal` and `pct_flagged`."""
+    numbered = [r.select(F.lit(i).alias("ordinal"), "check_name", "n_flagged", "n_records")
+                for i, r in enumerate(rules, start=1)]
+    out = numbered[0]
+    for r in numbered[1:]:
+        out = out.unionByName(r)
+    return with_percent(out)
+
+
 def with_percent(rules: DataFrame) -> DataFrame:
     """Adds `pct_flagged` = 100 * flagged / records to 3 decimals, NULL for no records.
 
