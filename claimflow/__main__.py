@@ -1,4 +1,5 @@
-"""Run the study job: `spark-submit --py-files claimflow.zip -m claimflow RELEASE OUT`.
+"""Run the study job: `spark-submit --py-files claimflow.zip claimflow/__main__.py RELEASE OUT`
+(or `python -m claimflow RELEASE OUT` where pyspark is installed).
 
 Reads the delivered release in RELEASE, writes the study tables under OUT
 and the reports under OUT/reports, using the session's settings (the
