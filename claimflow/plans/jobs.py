@@ -9,6 +9,7 @@ persist: those write under a fresh folder in the cluster's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from claimflow.sources.sinks import (
 )
 
 
-def _staged(spark: SparkSession, release_dir: str) -> dict:
+def _staged(spark: SparkSession, release_dir: str) -> Mapping[str, DataFrame]:
     return S.staged_release(spark, release_dir)
 
 

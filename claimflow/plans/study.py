@@ -29,7 +29,14 @@ from claimflow.operators import outcomes as O
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
 from claimflow.operators import staging as T
-from claimflow.sources.raw import load_release
+from claimflow.sources.raw import (
+    BENE_YEARS,
+    PARQUET_RELEASE_FILES,
+    RELEASE_LAYOUT,
+    load_release,
+    read_raw_table,
+    union_by_year,
+)
 from claimflow.sources.sinks import read_table, run_concurrently, write_reports, write_tables
 
 RAW_TABLES = ("raw_bene", "raw_inpatient", "raw_outpatient", "raw_pde")
@@ -98,9 +105,51 @@ def stage_release(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def staged_release(spark: SparkSession, release_dir: str, fmt: str = "parquet") -> dict:
-    """Raw release folder to the (lazy) staged tables."""
-    return stage_release(load_release(spark, release_dir, fmt))
+class LazyTables(Mapping):
+    """Named tables whose plans are built on first use, then kept."""
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def staged_release(spark: SparkSession, release_dir: str, fmt: str = "parquet") -> Mapping:
+    """Raw release folder to the staged tables; each plan is built when first used."""
+    if fmt != "parquet":
+        return stage_release(load_release(spark, release_dir, fmt))
+    base = release_dir.rstrip("/")
+
+    def table(name: str) -> DataFrame:
+        return read_raw_table(spark, f"{base}/{PARQUET_RELEASE_FILES[name]}",
+                              columns=RELEASE_LAYOUT[name])
+
+    raw = LazyTables({
+        "raw_bene": lambda: union_by_year({
+            y: read_raw_table(spark, f"{base}/{PARQUET_RELEASE_FILES['bene'][y]}",
+                              columns=RELEASE_LAYOUT["bene"]) for y in BENE_YEARS}),
+        "raw_inpatient": lambda: table("inpatient"),
+        "raw_outpatient": lambda: table("outpatient"),
+        "raw_pde": lambda: table("pde"),
+    })
+    return LazyTables({
+        "stg_bene": lambda: T.stage_beneficiaries(raw["raw_bene"]),
+        "stg_inpatient": lambda: T.stage_inpatient(raw["raw_inpatient"]),
+        "stg_outpatient": lambda: T.stage_outpatient(raw["raw_outpatient"]),
+        "stg_pde": lambda: T.stage_drug_events(raw["raw_pde"]),
+        "stg_claim_dx": lambda: T.stage_diagnoses({"inpatient": raw["raw_inpatient"],
+                                                   "outpatient": raw["raw_outpatient"]}),
+    })
 
 
 def study_flags(staged: Mapping[str, DataFrame], study: Study = DEPRESSION_STUDY,

@@ -78,11 +78,13 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, parallel: int =
 
     With `parallel` > 1 the tables are written as concurrent jobs.
     """
+    frames = {name: tables[name] for name in tables}
+
     def one(name: str) -> str:
-        tables[name].write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        frames[name].write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
         return name
 
-    run_concurrently(one, list(tables), parallel=parallel)
+    run_concurrently(one, list(frames), parallel=parallel)
 
 
 def read_table(spark: SparkSession, out_dir: str, name: str,
