@@ -29,6 +29,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
+    """`df`, a saved table of a few numbers a row, marked for broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def text_bytes(text: str = "text") -> Column:
     """Length of the text in UTF-8 bytes; 0 for null."""
     return F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long")
