@@ -107,11 +107,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
                               .alias("size")), "sized-documents")
     sources = saved(source_targets(sized, weights, most_repeats), "source-targets")
-    slots = schedule(sources, block_words)
+    slots = saved(schedule(sources, block_words), "schedule")
     known = (sized.withColumnRenamed("source", "of_source")
              .join(sources, F.col("of_source").eqNullSafe(F.col("source")))
              .withColumn("place", shuffled("doc_id", "text_hash")))
-    stream = running_total(known, "source_no", "place", ["doc_id", "text_hash"], "size", "start")
+    stream = saved(running_total(known, "source_no", "place", ["doc_id", "text_hash"], "size", "start")
+                   .drop("of_source", "source", "lower", "upper"), "source-streams")
     passes = F.greatest(F.ceil(F.try_divide("target", "source_size")), F.lit(1))
     first = F.col("start") + F.col("pass") * F.col("source_size")
     blocks = F.sequence(F.floor(F.col("first") / block_words),
