@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def python_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most `rows` rows at once to Python in the jobs that run inside.
+
+    Keeps the memory of Python workers bounded where a row holds a long text.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
     """`df`, a saved table of a few numbers a row, marked for broadcast if it is small enough."""
     return F.broadcast(df) if df.count() <= most_rows else df
