@@ -1,17 +1,9 @@
 """Column expressions and fixed lookup tables shared by the operators."""
 
 from claimflow.functions.parsing import (
-    code_label,
-    flag_is_one,
-    parse_number,
-    parse_whole_number,
     parse_yyyymmdd,
 )
 
 __all__ = [
-    "code_label",
-    "flag_is_one",
-    "parse_number",
-    "parse_whole_number",
     "parse_yyyymmdd",
 ]

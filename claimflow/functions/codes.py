@@ -19,27 +19,34 @@ DEPRESSION_PREFIXES = ("2962", "2963", "3004", "311")
 # Charlson conditions after Quan et al. (2005), ICD-9-CM coding algorithm,
 # with the original Charlson weights: condition, weight, prefix items.
 CHARLSON_CONDITIONS = (
-    ("myocardial_infarction", 1, "410 412"),
-    ("congestive_heart_failure", 1,
-     "39891 40201 40211 40291 40401 40403 40411 40413 40491 40493 4254-4259 428"),
-    ("peripheral_vascular", 1, "0930 4373 440 441 4431-4439 4471 5571 5579 V434"),
-    ("cerebrovascular", 1, "36234 430-438"),
-    ("dementia", 1, "290 2941 3312"),
-    ("chronic_pulmonary", 1, "4168 4169 490-505 5064 5081 5088"),
-    ("rheumatic", 1, "4465 7100-7104 7140-7142 7148 725"),
-    ("peptic_ulcer", 1, "531-534"),
-    ("mild_liver", 1,
-     "07022 07023 07032 07033 07044 07054 0706 0709 570 571 5733 5734 5738 5739 V427"),
-    ("diabetes_uncomplicated", 1, "2500-2503 2508 2509"),
-    ("diabetes_complicated", 2, "2504-2507"),
-    ("hemiplegia_paraplegia", 2, "3341 342 343 3440-3446 3449"),
-    ("renal", 2,
-     "40301 40311 40391 40402 40403 40412 40413 40492 40493 582 5830-5837 585 586 5880 "
-     "V420 V451 V56"),
-    ("malignancy", 2, "140-172 174-194 1950-1958 200-208 2386"),
-    ("severe_liver", 3, "4560-4562 5722-5728"),
-    ("metastatic_tumor", 6, "196-199"),
-    ("hiv_aids", 6, "042-044"),
+    ("myocardial_infarction", 1, ("410", "412")),
+    ("congestive_heart_failure", 1, (
+        "39891", "40201", "40211", "40291", "40401", "40403", "40411", "40413", "40491",
+        "40493", "4254-4259", "428",
+    )),
+    ("peripheral_vascular", 1, (
+        "0930", "4373", "440", "441", "4431-4439", "4471", "5571", "5579", "V434",
+    )),
+    ("cerebrovascular", 1, ("36234", "430-438")),
+    ("dementia", 1, ("290", "2941", "3312")),
+    ("chronic_pulmonary", 1, ("4168", "4169", "490-505", "5064", "5081", "5088")),
+    ("rheumatic", 1, ("4465", "7100-7104", "7140-7142", "7148", "725")),
+    ("peptic_ulcer", 1, ("531-534",)),
+    ("mild_liver", 1, (
+        "07022", "07023", "07032", "07033", "07044", "07054", "0706", "0709", "570", "571",
+        "5733", "5734", "5738", "5739", "V427",
+    )),
+    ("diabetes_uncomplicated", 1, ("2500-2503", "2508", "2509")),
+    ("diabetes_complicated", 2, ("2504-2507",)),
+    ("hemiplegia_paraplegia", 2, ("3341", "342", "343", "3440-3446", "3449")),
+    ("renal", 2, (
+        "40301", "40311", "40391", "40402", "40403", "40412", "40413", "40492", "40493", "582",
+        "5830-5837", "585", "586", "5880", "V420", "V451", "V56",
+    )),
+    ("malignancy", 2, ("140-172", "174-194", "1950-1958", "200-208", "2386")),
+    ("severe_liver", 3, ("4560-4562", "5722-5728")),
+    ("metastatic_tumor", 6, ("196-199",)),
+    ("hiv_aids", 6, ("042-044",)),
 )
 
 # When a person has both forms, only the severe one counts: (milder, severe).
@@ -61,7 +68,7 @@ def _values(spark: SparkSession, rows, columns: str) -> DataFrame:
 def code_items(spark: SparkSession, conditions=CHARLSON_CONDITIONS) -> DataFrame:
     """One row per (condition, weight, item) of a code list, items unexpanded."""
     rows = [(name, int(weight), item)
-            for name, weight, items in conditions for item in items.split()]
+            for name, weight, items in conditions for item in items]
     return _values(spark, rows, "condition, weight, item").selectExpr(
         "condition", "CAST(weight AS BIGINT) AS weight", "item")
 
@@ -69,7 +76,7 @@ def code_items(spark: SparkSession, conditions=CHARLSON_CONDITIONS) -> DataFrame
 def prefix_lengths(conditions=CHARLSON_CONDITIONS) -> tuple[int, ...]:
     """Distinct prefix lengths of a code list (a range item has its `lo` width)."""
     return tuple(sorted({len(item.split("-")[0])
-                         for _, _, items in conditions for item in items.split()}))
+                         for _, _, items in conditions for item in items}))
 
 
 def expand_code_ranges(items: DataFrame, item_col: str = "item",

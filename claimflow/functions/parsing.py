@@ -78,19 +78,3 @@ def _expr(sql_of, c: str, *args) -> Column:
 
 def parse_yyyymmdd(c: str) -> Column:
     return _expr(yyyymmdd_sql, c)
-
-
-def parse_number(c: str) -> Column:
-    return _expr(number_sql, c)
-
-
-def parse_whole_number(c: str) -> Column:
-    return _expr(whole_number_sql, c)
-
-
-def flag_is_one(c: str) -> Column:
-    return _expr(flag_sql, c)
-
-
-def code_label(c: str, mapping: Mapping[str, str]) -> Column:
-    return _expr(label_sql, c, mapping)

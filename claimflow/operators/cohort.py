@@ -165,19 +165,6 @@ def _washout_ok(days: int) -> Column:
             | (F.col("last_prior_dt") < F.date_sub("index_dt", days)))
 
 
-def index_facts(events: DataFrame, year: int = 2009, days: int = 365) -> DataFrame:
-    """Per person: `index_dt` (first event in `year`) and `washout_ok`.
-
-    The index is the first event of the year, so any earlier event lies
-    before January 1 of that year; the washout holds exactly when the
-    latest such event is older than `index_dt - days`. Both facts come
-    from one aggregate, with no self-join of the events.
-    """
-    facts = events.groupBy("bene_id").agg(*_index_aggs(year))
-    return facts.where(F.col("index_dt").isNotNull()).select(
-        "bene_id", "index_dt", _washout_ok(days).alias("washout_ok"))
-
-
 def person_facts(bene: DataFrame, events: DataFrame, year: int = 2009,
                  enrollment_years: Sequence[int] = (2008, 2009),
                  parts: Sequence[str] = COVERAGE_PARTS, washout_days: int = 365) -> DataFrame:
@@ -261,8 +248,11 @@ def exclusion_audit(flags: DataFrame, labels: Sequence[str] = STEP_LABELS) -> Da
 
 
 def attrition_report(counts: DataFrame) -> DataFrame:
-    """Adds `excluded`: the previous step's count minus this one's, 0 for step 1."""
-    previous = counts.selectExpr("step + 1 AS step", "n_remaining AS previous")
-    return counts.join(previous, "step", "left").selectExpr(
+    """Adds `excluded`: the previous step's count minus this one's, 0 for step 1; in step order.
+
+    `counts` has one row per step, so a single window over it is small.
+    """
+    return counts.selectExpr(
         "step", "criterion", "n_remaining",
-        "CAST(coalesce(previous - n_remaining, 0) AS BIGINT) AS excluded")
+        "CAST(lag(n_remaining, 1, n_remaining) OVER (ORDER BY step) - n_remaining AS BIGINT)"
+        " AS excluded").orderBy("step")

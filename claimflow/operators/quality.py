@@ -115,11 +115,10 @@ def after_death(df: DataFrame, date_col: str, deaths: DataFrame, name: str,
     `grain="day"` compares dates (the day of death is allowed); `"year"`
     compares a year column with the calendar year of death.
     """
-    daily = df.groupBy("bene_id", date_col).agg(F.count(F.lit(1)).alias("n"))
-    joined = daily.join(deaths.select("bene_id", "death_dt"), "bene_id", "left")
+    joined = df.select("bene_id", date_col).join(deaths.select("bene_id", "death_dt"), "bene_id", "left")
     later = (F.col(date_col) > F.year("death_dt")) if grain == "year" else (
         F.col(date_col) > F.col("death_dt"))
-    return _rule_row(joined, name, F.sum(F.when(later, F.col("n"))), F.sum("n"))
+    return _rule_row(joined, name, F.count_if(later), F.count(F.lit(1)))
 
 
 def orphans(df: DataFrame, persons: DataFrame, name: str) -> DataFrame:
@@ -214,12 +213,11 @@ ROWS_AFTER_DEATH_YEAR = (
     "(acc, e) -> acc + e.value.n) END")
 
 
-def _claims_daily(claims: DataFrame, date_col: str, source: str, order_bad: str,
+def _claim_facts(claims: DataFrame, date_col: str, source: str, order_bad: str,
                   supply_bad: str) -> DataFrame:
-    """Claims collapsed per (person, date) with map-side combining."""
-    return claims.groupBy("bene_id", F.col(date_col).alias("dt")).agg(*_aggs(
-        n="count(1)", order_bad=order_bad, supply_bad=supply_bad)).withColumn(
-        "source", F.lit(source))
+    """The few facts of each claim that the rules need, to be shuffled once, to its person."""
+    return claims.select("bene_id", F.col(date_col).alias("dt"), F.lit(1).cast("long").alias("n"),
+                         *_aggs(order_bad=order_bad, supply_bad=supply_bad), F.lit(source).alias("source"))
 
 
 def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
@@ -228,8 +226,8 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
     `n_records`, `pct_flagged` (3 decimals, half away from zero; NULL for an
     empty table).
 
-    Inpatient and drug-event rows, each collapsed per (person, date), are
-    stacked and joined once to the per-person summary.
+    Inpatient and drug-event rows are stacked and joined once to the per-person
+    summary. Rows come in order.
     """
     persons = person_summary(bene)
     bene_rows = _rule_rows(
@@ -241,12 +239,12 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
          (BENE_AGE, "age_bad", "n"), (BENE_COVERAGE, "coverage_bad", "n"),
          (BENE_AFTER_DEATH, "after_death", "n")])
 
-    daily = (_claims_daily(inpatient, "from_dt", "ip", f"count_if({END_BEFORE_START_SQL})",
+    claims = (_claim_facts(inpatient, "from_dt", "ip", f"CAST(coalesce({END_BEFORE_START_SQL}, false) AS BIGINT)",
                            "CAST(0 AS BIGINT)")
-             .unionByName(_claims_daily(pde, "fill_dt", "rx", "CAST(0 AS BIGINT)",
-                                        f"count_if({bad_days_supply_sql()})")))
+             .unionByName(_claim_facts(pde, "fill_dt", "rx", "CAST(0 AS BIGINT)",
+                                        f"CAST(coalesce({bad_days_supply_sql()}, false) AS BIGINT)")))
     facts = persons.selectExpr("bene_id", "death_dt", "by_year", "true AS known")
-    joined = daily.join(facts, "bene_id", "left")
+    joined = claims.join(facts, "bene_id", "left")
 
     def of(source: str, value: str) -> str:
         return f"sum(CASE WHEN source = '{source}' THEN {value} END)"
@@ -282,7 +280,7 @@ def quality_report(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
         [(OP_START_DATE, "start_null", "n"), (OP_DATE_ORDER, "order_bad", "n")])
 
     rows = bene_rows.unionByName(ip_dup).unionByName(claim_rows).unionByName(op_rows)
-    return with_percent(rows)
+    return with_percent(rows).orderBy("ordinal")
 
 
 def combine_rules(rules: Sequence[DataFrame]) -> DataFrame:

@@ -6,12 +6,13 @@ of output rows is ever brought together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.parsing import sql_string
+from claimflow.functions.parsing import quote_ident, sql_string
 
 PROFILE_ITEMS = (
     "beneficiary-years",
@@ -62,8 +63,8 @@ def _profile(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame, pde:
 
 def profile(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame, pde: DataFrame,
             dx: DataFrame) -> DataFrame:
-    """Seven exact counts of the staged release: `ordinal`, `item`, `n`."""
-    return _profile(bene, inpatient, outpatient, pde, dx, exact=True, rsd=0.0)
+    """Seven exact counts of the staged release in order: `ordinal`, `item`, `n`."""
+    return _profile(bene, inpatient, outpatient, pde, dx, exact=True, rsd=0.0).orderBy("ordinal")
 
 
 def approx_profile(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
@@ -81,8 +82,17 @@ def _fixed(x: str, digits: int) -> str:
     return f"coalesce(replace(format_number({x}, {digits}), ',', ''), 'nan')"
 
 
-def table_one(cohort: DataFrame) -> DataFrame:
-    """Fourteen formatted rows: `ordinal`, `characteristic`, `value`.
+def _covariate_label(name: str) -> str:
+    """`cms_chf_flag_2010` reads as a chronic-condition flag; other names lose underscores."""
+    flag = re.fullmatch(r"cms_(\w+)_flag_(\d{4})", name)
+    if flag:
+        return f"CMS chronic-condition {flag[1].replace('_', ' ')} flag ({flag[2]})"
+    return name.replace("_", " ")
+
+
+def table_one(cohort: DataFrame,
+              covariates: Sequence[str] = ("cms_depression_flag_2009",)) -> DataFrame:
+    """Formatted rows: `ordinal`, `characteristic`, `value`; one for each true-or-false covariate.
 
     Percentages are over all rows, a NULL condition counting as not met.
     """
@@ -105,7 +115,7 @@ def table_one(cohort: DataFrame) -> DataFrame:
         ("Charlson index 0", pct("charlson_index = 0")),
         ("Charlson index 1-2", pct("charlson_index BETWEEN 1 AND 2")),
         ("Charlson index 3+", pct("charlson_index >= 3")),
-        ("CMS chronic-condition depression flag (2009)", pct("cms_depression_flag_2009")),
+        *[(_covariate_label(name), pct(quote_ident(name))) for name in covariates],
         ("Hospitalized within 1 year", pct("hospitalized_1y")),
         ("Died within 1 year", pct("died_1y")),
     ]

@@ -42,17 +42,13 @@ def _raw(spark: SparkSession, release_dir: str) -> dict:
 
 def _raw_table(spark: SparkSession, release_dir: str, table: str) -> DataFrame:
     """One delivered table (`inpatient`, `outpatient` or `pde`) as text."""
-    return RAW.read_raw_table(
-        spark, f"{release_dir.rstrip('/')}/{RAW.PARQUET_RELEASE_FILES[table]}",
-        columns=RAW.RELEASE_LAYOUT[table])
+    return RAW.read_raw_table(spark, RAW.release_paths(release_dir)[table])
 
 
 def _raw_bene(spark: SparkSession, release_dir: str) -> DataFrame:
-    """The three yearly beneficiary files stacked with their year."""
-    files = RAW.PARQUET_RELEASE_FILES["bene"]
-    return RAW.union_by_year({
-        y: RAW.read_raw_table(spark, f"{release_dir.rstrip('/')}/{files[y]}",
-                              columns=RAW.RELEASE_LAYOUT["bene"]) for y in RAW.BENE_YEARS})
+    """The yearly beneficiary files stacked with their year."""
+    paths = RAW.release_paths(release_dir)["bene"]
+    return RAW.union_by_year({y: RAW.read_raw_table(spark, p) for y, p in paths.items()})
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -85,7 +81,7 @@ def stage_release_job(spark: SparkSession, release_dir: str) -> DataFrame:
 
 def union_by_year(spark: SparkSession, release_dir: str) -> DataFrame:
     """The yearly beneficiary files stacked by name over the union of their own columns."""
-    return RAW.load_release(spark, release_dir, layout=None)["raw_bene"]
+    return _raw_bene(spark, release_dir)
 
 
 def write_tables_twice(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -135,8 +131,7 @@ def apply_types_example(spark: SparkSession, release_dir: str) -> DataFrame:
         T.ColumnSpec("bene_hi_cvrage_tot_mons", "part_a_months", T.INT),
         T.ColumnSpec("sp_depressn", "cc_depression", T.FLAG),
     )
-    raw = RAW.read_raw_table(spark, f"{release_dir.rstrip('/')}/"
-                             f"{RAW.PARQUET_RELEASE_FILES['bene'][2010]}")
+    raw = RAW.read_raw_table(spark, RAW.release_paths(release_dir)["bene"][2010])
     return T.apply_types(raw, spec)
 
 
@@ -161,7 +156,7 @@ def stage_drug_events(spark: SparkSession, release_dir: str) -> DataFrame:
 
 
 def unpivot_outpatient_codes(spark: SparkSession, release_dir: str) -> DataFrame:
-    """Outpatient diagnosis columns 1-10 as one row per non-empty code and position."""
+    """All outpatient diagnosis columns as one row per non-empty code and position."""
     return T.unpivot_codes(_raw_table(spark, release_dir, "outpatient"),
                            ["desynpuf_id", "clm_id", "clm_from_dt"])
 

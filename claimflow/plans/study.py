@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +31,9 @@ from claimflow.operators import reports as R
 from claimflow.operators import staging as T
 from claimflow.sources.raw import (
     BENE_YEARS,
-    PARQUET_RELEASE_FILES,
-    RELEASE_LAYOUT,
     load_release,
     read_raw_table,
+    release_paths,
     union_by_year,
 )
 from claimflow.sources.sinks import read_table, run_concurrently, write_reports, write_tables
@@ -68,11 +67,18 @@ class Study:
     # Where the cohort reads death dates: the index-year row only, or the
     # earliest death date on any of the person's rows.
     death_source: str = INDEX_YEAR_ROW
-    covariates: Mapping[str, str] = field(
-        default_factory=lambda: dict(O.DEFAULT_COVARIATES))
+    # Beneficiary columns of the index year and their names in the cohort; by
+    # default the depression flag, named after the year.
+    covariates: Mapping[str, str] | None = None
     # Name of the code set in the step-5 label.
     condition: str = "Depression"
 
+    @property
+    def year_covariates(self) -> Mapping[str, str]:
+        if self.covariates is None:
+            return {"cc_depression": f"cms_depression_flag_{self.index_year}"}
+        return self.covariates
+
     @property
     def step_labels(self) -> tuple[str, ...]:
         """Attrition labels of the seven steps, worded from the parameters."""
@@ -128,19 +134,13 @@ def staged_release(spark: SparkSession, release_dir: str, fmt: str = "parquet")
     """Raw release folder to the staged tables; each plan is built when first used."""
     if fmt != "parquet":
         return stage_release(load_release(spark, release_dir, fmt))
-    base = release_dir.rstrip("/")
-
-    def table(name: str) -> DataFrame:
-        return read_raw_table(spark, f"{base}/{PARQUET_RELEASE_FILES[name]}",
-                              columns=RELEASE_LAYOUT[name])
-
+    paths = release_paths(release_dir)
     raw = LazyTables({
-        "raw_bene": lambda: union_by_year({
-            y: read_raw_table(spark, f"{base}/{PARQUET_RELEASE_FILES['bene'][y]}",
-                              columns=RELEASE_LAYOUT["bene"]) for y in BENE_YEARS}),
-        "raw_inpatient": lambda: table("inpatient"),
-        "raw_outpatient": lambda: table("outpatient"),
-        "raw_pde": lambda: table("pde"),
+        "raw_bene": lambda: union_by_year({y: read_raw_table(spark, p)
+                                           for y, p in paths["bene"].items()}),
+        "raw_inpatient": lambda: read_raw_table(spark, paths["inpatient"]),
+        "raw_outpatient": lambda: read_raw_table(spark, paths["outpatient"]),
+        "raw_pde": lambda: read_raw_table(spark, paths["pde"]),
     })
     return LazyTables({
         "stg_bene": lambda: T.stage_beneficiaries(raw["raw_bene"]),
@@ -172,7 +172,8 @@ def final_cohort_outputs(spark: SparkSession, staged: Mapping[str, DataFrame],
                                        prefix_lengths())
     score = K.comorbidity_score(conditions, charlson_hierarchy(spark))
     cohort = O.analysis_cohort(final_step, staged["stg_bene"], staged["stg_inpatient"], score,
-                               study.index_year, study.followup_days, study.covariates)
+                               study.index_year, study.followup_days,
+                               study.year_covariates)
     return {"baseline_conditions": conditions, "charlson": score, "cohort": cohort}
 
 
@@ -265,21 +266,24 @@ def run_study(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str,
 
     score = K.comorbidity_score(third["baseline_conditions"], first["charlson_hierarchy"])
     cohort = O.analysis_cohort(third["c7_alive"], staged["stg_bene"], staged["stg_inpatient"],
-                               score, study.index_year, study.followup_days, study.covariates)
+                               score, study.index_year, study.followup_days,
+                               study.year_covariates)
     fourth = w.layer(
         {"charlson": score, "cohort": cohort},
         {"attrition": C.attrition_report(third["attrition"])} if with_reports else no_reports)
 
     if with_reports:
-        w.layer({}, {"table1": R.table_one(fourth["cohort"])})
+        w.layer({}, {"table1": R.table_one(fourth["cohort"], tuple(study.year_covariates.values()))})
     return fourth["cohort"]
 
 
 def run_study_from_release(spark: SparkSession, release_dir: str, out_dir: str,
                            study: Study = DEPRESSION_STUDY, fmt: str = "parquet",
+                           sample: int = 1, years: Sequence[int] = BENE_YEARS,
                            **kwargs) -> DataFrame:
-    """`run_study` over a release folder of delivered files."""
-    return run_study(spark, load_release(spark, release_dir, fmt), out_dir, study, **kwargs)
+    """`run_study` over a release folder of delivered files of `years`."""
+    raw = load_release(spark, release_dir, fmt, sample=sample, years=years)
+    return run_study(spark, raw, out_dir, study, **kwargs)
 
 
 def output_counts(spark: SparkSession, out_dir: str,

@@ -2,7 +2,6 @@
 
 from claimflow.sources.raw import (
     BENE_YEARS,
-    RELEASE_LAYOUT,
     CSV_RELEASE_FILES,
     PARQUET_RELEASE_FILES,
     load_release,
@@ -22,7 +21,6 @@ from claimflow.sources.sinks import (
 
 __all__ = [
     "BENE_YEARS",
-    "RELEASE_LAYOUT",
     "CSV_RELEASE_FILES",
     "PARQUET_RELEASE_FILES",
     "fresh_folder",

@@ -8,7 +8,7 @@ CSV header `DESYNPUF_ID` and a Parquet column `desynpuf_id` are the same.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,45 +18,16 @@ from claimflow.functions.parsing import quote_ident
 
 BENE_YEARS = (2008, 2009, 2010)
 
-# Release file names per raw table. The yearly beneficiary files are keyed
-# by their file year.
+# Release file names per raw table. `years` are the first and last year of the
+# release, and beneficiary files are also named after their own year.
 CSV_RELEASE_FILES = {
-    "bene": {
-        2008: "DE1_0_2008_Beneficiary_Summary_File_Sample_{sample}.csv",
-        2009: "DE1_0_2009_Beneficiary_Summary_File_Sample_{sample}.csv",
-        2010: "DE1_0_2010_Beneficiary_Summary_File_Sample_{sample}.csv",
-    },
-    "inpatient": "DE1_0_2008_to_2010_Inpatient_Claims_Sample_{sample}.csv",
-    "outpatient": "DE1_0_2008_to_2010_Outpatient_Claims_Sample_{sample}.csv",
-    "pde": "DE1_0_2008_to_2010_Prescription_Drug_Events_Sample_{sample}.csv",
+    "bene": "DE1_0_{year}_Beneficiary_Summary_File_Sample_{sample}.csv",
+    "inpatient": "DE1_0_{years}_Inpatient_Claims_Sample_{sample}.csv",
+    "outpatient": "DE1_0_{years}_Outpatient_Claims_Sample_{sample}.csv",
+    "pde": "DE1_0_{years}_Prescription_Drug_Events_Sample_{sample}.csv",
 }
-# Delivered record layouts (column names in file order); every column is text.
-BENE_COLUMNS = (
-    "desynpuf_id", "bene_birth_dt", "bene_death_dt", "bene_sex_ident_cd", "bene_race_cd",
-    "bene_esrd_ind", "sp_state_code", "bene_county_cd", "bene_hi_cvrage_tot_mons",
-    "bene_smi_cvrage_tot_mons", "bene_hmo_cvrage_tot_mons", "plan_cvrg_mos_num",
-    "sp_alzhdmta", "sp_chf", "sp_chrnkidn", "sp_cncr", "sp_copd", "sp_depressn",
-    "sp_diabetes", "sp_ischmcht", "sp_osteoprs", "sp_ra_oa", "sp_strketia",
-)
-CLAIM_COLUMNS = (
-    "desynpuf_id", "clm_id", "segment", "clm_from_dt", "clm_thru_dt", "prvdr_num",
-    "clm_pmt_amt", "clm_admsn_dt", "nch_bene_dschrg_dt", "clm_drg_cd", "admtng_icd9_dgns_cd",
-    *[f"icd9_dgns_cd_{i}" for i in range(1, 11)],
-)
-DRUG_EVENT_COLUMNS = (
-    "desynpuf_id", "pde_id", "srvc_dt", "prod_srvc_id", "qty_dspnsd_num", "days_suply_num",
-    "ptnt_pay_amt", "tot_rx_cst_amt",
-)
-RELEASE_LAYOUT = {"bene": BENE_COLUMNS, "inpatient": CLAIM_COLUMNS,
-                  "outpatient": CLAIM_COLUMNS, "pde": DRUG_EVENT_COLUMNS}
-
-
-def text_schema(columns) -> StructType:
-    return StructType([StructField(c, StringType(), True) for c in columns])
-
-
 PARQUET_RELEASE_FILES = {
-    "bene": {2008: "bene_2008.parquet", 2009: "bene_2009.parquet", 2010: "bene_2010.parquet"},
+    "bene": "bene_{year}.parquet",
     "inpatient": "inpatient_claims.parquet",
     "outpatient": "outpatient_claims.parquet",
     "pde": "drug_events.parquet",
@@ -92,6 +63,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
           .option("header", "true")
           .option("escape", '"')
           .option("mode", "FAILFAST")
+          # Rows are checked whole even where a query reads only some columns.
+          .option("columnPruning", "false")
           .option("enforceSchema", "false")
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
@@ -99,18 +72,10 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return _lower_text(df)
 
 
-def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet",
-                   columns=None) -> DataFrame:
-    """Read one delivered table as text, from CSV or Parquet.
-
-    With `columns` (a known record layout), Parquet columns are bound by
-    name to an all-text schema, so no schema discovery pass is needed; a
-    layout column missing from the file reads as NULL.
-    """
+def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read one delivered table with every column it has, as text, from CSV or Parquet."""
     if fmt == "csv":
         return read_raw_csv(spark, path)
-    if columns:
-        return spark.read.schema(text_schema(columns)).parquet(path)
     return _lower_text(spark.read.parquet(path))
 
 
@@ -127,29 +92,28 @@ def union_by_year(frames: Mapping[int, DataFrame], tag: str = "file_year") -> Da
     return out.select(*front, tag)
 
 
+def release_paths(release_dir: str, fmt: str = "parquet", files: Mapping | None = None,
+                  sample: int = 1, years: Sequence[int] = BENE_YEARS) -> dict:
+    """Path of each table of a release; `bene` has one for each year."""
+    files = files or (CSV_RELEASE_FILES if fmt == "csv" else PARQUET_RELEASE_FILES)
+    span = f"{min(years)}_to_{max(years)}"
+
+    def path(name: str, year: int | None = None) -> str:
+        return f"{release_dir.rstrip('/')}/{name.format(sample=sample, years=span, year=year)}"
+
+    return {"bene": {y: path(files["bene"], y) for y in years},
+            **{t: path(files[t]) for t in ("inpatient", "outpatient", "pde")}}
+
+
 def load_release(spark: SparkSession, release_dir: str, fmt: str = "parquet",
                  files: Mapping | None = None, sample: int = 1,
-                 years=BENE_YEARS, layout: Mapping | None = RELEASE_LAYOUT) -> dict[str, DataFrame]:
+                 years: Sequence[int] = BENE_YEARS) -> dict[str, DataFrame]:
     """Map a release folder to the raw tables `raw_bene`, `raw_inpatient`,
     `raw_outpatient` and `raw_pde` (text only; beneficiaries get `file_year`).
 
-    `layout` gives each table's column names; pass None to discover the
-    columns from the files instead.
+    Every delivered column is kept.
     """
-    layout = layout or {}
-    files = files or (CSV_RELEASE_FILES if fmt == "csv" else PARQUET_RELEASE_FILES)
-    base = release_dir.rstrip("/")
-
-    def path(name: str) -> str:
-        return f"{base}/{name.format(sample=sample)}"
-
-    bene = union_by_year({y: read_raw_table(spark, path(files["bene"][y]), fmt,
-                                            layout.get("bene")) for y in years})
-    return {
-        "raw_bene": bene,
-        "raw_inpatient": read_raw_table(spark, path(files["inpatient"]), fmt,
-                                        layout.get("inpatient")),
-        "raw_outpatient": read_raw_table(spark, path(files["outpatient"]), fmt,
-                                         layout.get("outpatient")),
-        "raw_pde": read_raw_table(spark, path(files["pde"]), fmt, layout.get("pde")),
-    }
+    paths = release_paths(release_dir, fmt, files, sample, years)
+    bene = union_by_year({y: read_raw_table(spark, p, fmt) for y, p in paths["bene"].items()})
+    return {"raw_bene": bene, **{f"raw_{t}": read_raw_table(spark, paths[t], fmt)
+                                 for t in ("inpatient", "outpatient", "pde")}}

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +68,16 @@ def run_concurrently(task: Callable[[str], str], names: Sequence[str],
             if on_done:
                 on_done(name)
         return
-    with ThreadPoolExecutor(max_workers=min(parallel, len(names))) as pool:
-        for name in pool.map(task, names):
+    pool = ThreadPoolExecutor(max_workers=min(parallel, len(names)))
+    try:
+        # Each thread takes over the caller's job group, so cancelling that stops it as well.
+        inherit = inheritable_thread_target(SparkSession.active())
+        for done in [pool.submit(inherit(task), name) for name in names]:
+            name = done.result()
             if on_done:
                 on_done(name)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str, parallel: int = 1) -> None:

@@ -88,18 +88,16 @@ def start_quality_count_streams(spark: SparkSession, sources: Mapping[str, tuple
 
 
 def quality_counts_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The seven rule rows from the stream's latest snapshot."""
+    """The seven rule rows from the stream's latest snapshot; a table without rows counts 0 of 0."""
     counts = spark.read.parquet(f"{work_dir}/counts")
-    rules = counts.where(F.col("check_name") != DISTINCT_KEYS)
-    keys = counts.where(F.col("check_name") == DISTINCT_KEYS).selectExpr(
-        "source", "n_records AS n_distinct")
-    ip_rows = rules.where(F.col("check_name") == Q.IP_START_DATE).select("source", "n_records")
-    dup = ip_rows.join(keys, "source").select(
-        F.lit(Q.IP_DUPLICATES).alias("check_name"),
-        (F.col("n_records") - F.col("n_distinct")).cast("long").alias("n_flagged"),
-        F.col("n_records").cast("long").alias("n_records"))
-    return rules.select("check_name", F.col("n_flagged").cast("long"),
-                        F.col("n_records").cast("long")).unionByName(dup)
+    of = lambda name, col: F.coalesce(F.sum(F.when(F.col("check_name") == name, F.col(col))), F.lit(0))
+    surplus = of(Q.IP_START_DATE, "n_records") - of(DISTINCT_KEYS, "n_records")
+    rows = F.array(*[F.struct(
+        F.lit(name).alias("check_name"),
+        (surplus if name == Q.IP_DUPLICATES else of(name, "n_flagged")).cast("long").alias("n_flagged"),
+        of(Q.IP_START_DATE if name == Q.IP_DUPLICATES else name, "n_records").cast("long")
+        .alias("n_records")) for name in STREAM_CHECKS])
+    return counts.agg(rows.alias("rows")).selectExpr("inline(rows)")
 
 
 def stream_quality_counts(spark: SparkSession, release_dir: str) -> DataFrame:

@@ -8,12 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.sources.raw import (
-    BENE_COLUMNS,
-    CLAIM_COLUMNS,
-    DRUG_EVENT_COLUMNS,
-    text_schema,
-    union_by_year,
+from claimflow.sources.raw import union_by_year
+
+BENE_COLUMNS = (
+    "desynpuf_id", "bene_birth_dt", "bene_death_dt", "bene_sex_ident_cd", "bene_race_cd",
+    "bene_esrd_ind", "sp_state_code", "bene_county_cd", "bene_hi_cvrage_tot_mons",
+    "bene_smi_cvrage_tot_mons", "bene_hmo_cvrage_tot_mons", "plan_cvrg_mos_num",
+    "sp_alzhdmta", "sp_chf", "sp_chrnkidn", "sp_cncr", "sp_copd", "sp_depressn",
+    "sp_diabetes", "sp_ischmcht", "sp_osteoprs", "sp_ra_oa", "sp_strketia",
+)
+CLAIM_COLUMNS = (
+    "desynpuf_id", "clm_id", "segment", "clm_from_dt", "clm_thru_dt", "prvdr_num",
+    "clm_pmt_amt", "clm_admsn_dt", "nch_bene_dschrg_dt", "clm_drg_cd", "admtng_icd9_dgns_cd",
+    *[f"icd9_dgns_cd_{i}" for i in range(1, 11)],
+)
+DRUG_EVENT_COLUMNS = (
+    "desynpuf_id", "pde_id", "srvc_dt", "prod_srvc_id", "qty_dspnsd_num", "days_suply_num",
+    "ptnt_pay_amt", "tot_rx_cst_amt",
 )
 
 DEFAULT_BENE = {
@@ -29,7 +40,7 @@ DEFAULT_BENE = {
 
 def frame(spark: SparkSession, columns, rows: list[dict]) -> DataFrame:
     data = [tuple(r.get(c) for c in columns) for r in rows]
-    return spark.createDataFrame(data, text_schema(columns))
+    return spark.createDataFrame(data, ", ".join(f"{c} string" for c in columns))
 
 
 def bene(person: str, **fields) -> dict:

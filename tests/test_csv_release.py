@@ -7,25 +7,24 @@ import os
 import shutil
 
 from claimflow.plans import study as S
-from claimflow.sources.raw import CSV_RELEASE_FILES, PARQUET_RELEASE_FILES
+from claimflow.sources.raw import release_paths
 from claimflow.sources.sinks import read_report_lines
 
 
 def write_csv_release(spark, parquet_dir: str, csv_dir: str) -> None:
     """Copy each table to a single CSV file under its delivered name, upper-case header."""
-    pairs = [(PARQUET_RELEASE_FILES["bene"][y], CSV_RELEASE_FILES["bene"][y])
-             for y in (2008, 2009, 2010)]
-    pairs += [(PARQUET_RELEASE_FILES[t], CSV_RELEASE_FILES[t])
-              for t in ("inpatient", "outpatient", "pde")]
+    sources, targets = release_paths(parquet_dir), release_paths(csv_dir, "csv")
+    pairs = [(sources["bene"][y], targets["bene"][y]) for y in (2008, 2009, 2010)]
+    pairs += [(sources[t], targets[t]) for t in ("inpatient", "outpatient", "pde")]
     for src, dst in pairs:
-        df = spark.read.parquet(f"{parquet_dir}/{src}")
+        df = spark.read.parquet(src)
         df = df.toDF(*[c.upper() for c in df.columns])
-        tmp = os.path.join(csv_dir, "_tmp_" + dst)
+        tmp = os.path.join(csv_dir, "_tmp_" + os.path.basename(dst))
         (df.coalesce(1).write.option("header", "true").option("escape", '"')
          .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
          .option("ignoreTrailingWhiteSpace", "false").csv(tmp))
         (part,) = glob.glob(f"{tmp}/part-*.csv")
-        shutil.copyfile(part, os.path.join(csv_dir, dst.format(sample=1)))
+        shutil.copyfile(part, dst)
 
 
 def test_csv_and_parquet_releases_agree(spark, small, tmp_path):
