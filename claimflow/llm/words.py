@@ -6,6 +6,8 @@ run of letters and digits of any script, compared without case.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -81,3 +83,25 @@ def labelled(values: np.ndarray) -> np.ndarray:
     out = values.copy()
     out[order[~new]] = mix(ranked[~new] + earlier * _STEP)
     return out
+
+
+def longest_chain(values: np.ndarray) -> np.ndarray:
+    """Indices of a longest increasing subsequence."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    tails: list[int] = []
+    ends: list[int] = []
+    before = np.empty(len(values), np.int64)
+    for i, v in enumerate(values.tolist()):
+        k = bisect_left(tails, v)
+        before[i] = ends[k - 1] if k else -1
+        if k == len(tails):
+            tails.append(v)
+            ends.append(i)
+        else:
+            tails[k], ends[k] = v, i
+    chain, i = [], ends[-1]
+    while i >= 0:
+        chain.append(i)
+        i = int(before[i])
+    return np.array(chain[::-1])

@@ -6,7 +6,7 @@ import numpy as np
 
 from claimflow.llm.lines import line_groups
 from claimflow.llm.near_documents import aligned_share, near_document_classes
-from claimflow.llm.passages import compact_windows, shared_passages
+from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
 from claimflow.llm.tables import connected_components
 from claimflow.llm.vectors import vector_links
 from claimflow.llm.words import shingles, word_spans
@@ -91,6 +91,29 @@ def test_shared_passages(documents, words):
     assert (got[5]["first_word"], got[5]["last_word"]) == (0, 229)
 
 
+def test_passages_with_an_inserted_or_a_removed_word(documents, words):
+    passage = words(12, 60)
+    within = lambda seed, mid: " ".join(words(seed, 100) + mid + words(seed + 1, 80))
+    long = words(13, 480)
+    spread = [w for i, x in enumerate(long) for w in ((x, "extra") if i % 48 == 24 else (x,))]
+    rows = [(1, within(101, passage)), (2, within(111, passage[:30] + ["extra"] + passage[30:])),
+            (3, within(121, passage[:30] + passage[31:])), (4, " ".join(long)), (5, " ".join(spread))]
+    got = {r["doc_id"]: r for r in shared_passages(documents(rows)).collect()}
+    places = lambda r: (r["first_word"], r["last_word"], r["like_first_word"], r["like_last_word"])
+    assert {i: (r["like_doc_id"], *places(r)) for i, r in got.items()} == {
+        2: (1, 100, 160, 100, 159), 3: (1, 100, 158, 100, 159), 5: (4, 0, 489, 0, 479)}
+    assert abs(got[2]["similarity"] - 52 / 61) < 1e-9
+
+
+def test_alike_stretches_reach_as_far_as_they_are_similar():
+    a = np.arange(1, 401, dtype=np.uint64)
+    b = a.copy()
+    b[200::4] = 0  # half of the text is too different
+    (first, last, *_, similarity), = alike_stretches(a, b, 0.8)
+    assert first == 0 and 200 < last < 399 and similarity >= 0.8
+    assert alike_stretches(a, a + np.uint64(1000), 0.8) == []
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
