@@ -24,10 +24,15 @@ KEY_SETTING = "spark.claimflow.pseudonymKey"
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)",
+    "date": r"(?<!\d)(?:\d{4}(?:-\d{2}-|/\d{1,2}/|\.\d{1,2}\.)\d{1,2}"
+            r"|(?<!\d[./-])\d{1,2}(?:-\d{1,2}-|/\d{1,2}/|\. ?\d{1,2}\. ?)\d{4})(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "international phone": r"(?<![\w+])(?:\+|00)[1-9]\d{0,2}[ ./-]?(?:\(\d{1,5}\)[ ./-]?)?\d(?:[ ./-]?\d){5,11}(?!\d)",
+    "national phone": r"(?<![\w+]|\d[.,/-])(?:\(0\d{1,4}\)|0\d)(?:[ ./-]?\d){6,10}(?!\d)"
+                      r"|(?<![\w+]|\d[ .,/-])[6-9]\d(?:\d[ -]\d{3}[ -]\d{3}|\d(?:[ -]\d{2}){3}|[ -]\d{3}(?:[ -]\d{2}){2})"
+                      r"(?![ .,/-]?\d)",
     "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{32,}(?![A-Za-z0-9])",
 }
 ANY = "|".join(FORMATS.values())
@@ -80,22 +85,53 @@ def _account(text: Column, key: Column) -> Column:
     return F.when(valid(text), checked).otherwise(_characters(text, key))
 
 
+def _date(text: Column, key: Column) -> Column:
+    """Permute a date among all days and write it in its own order, with its own separators.
+
+    Where day and month could be either way round, the day counts as first. A
+    date that can only have its month first gets another such date, so that no
+    two days get the same pseudonym. Impossible dates stay.
+    """
+    cycles, days = DAY_RADICES
+    start = F.lit(FIRST_DAY).cast("date")
+    number = F.regexp_extract_all(text, F.lit(r"(\d+)"), F.lit(1))
+    read = lambda year, month, day: F.datediff(F.try_to_date(F.concat_ws(
+        "-", number[year], F.lpad(number[month], 2, "0"), F.lpad(number[day], 2, "0")), "yyyy-MM-dd"), start)
+    written = lambda day, form: F.date_format(F.date_add(start, day.cast("int")), form)
+
+    def moved(day: Column) -> Column:
+        parts = F.array(_symbol(F.floor(day / days), cycles), _symbol(F.pmod(day, F.lit(days)), days))
+        return _let(_permute(parts, key), lambda p: p[0]["value"] * days + p[1]["value"])
+
+    def month_first(day: Column) -> Column:
+        # Days up to the twelfth would read as day first: go on to the next permuted day.
+        fits = lambda d: F.dayofmonth(F.date_add(start, d.cast("int"))) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.lit(60)), moved(day),
+                           lambda d, _: F.when(fits(d), d).otherwise(moved(d)))
+
+    def replaced(day: Column, move: Callable[[Column], Column], order: str) -> Column:
+        between = F.regexp_extract(text, r"\d(\D+)", 1)
+        short = F.exists(number, lambda n: F.length(n) == 1)
+        new = _let(move(day), lambda d: F.when(short, written(d, order.replace("MM", "M").replace("dd", "d")))
+                   .otherwise(written(d, order)))
+        return F.when(day.between(0, cycles * days - 1), F.replace(new, F.lit("-"), between)).otherwise(text)
+
+    return (F.when(text.rlike(r"^\d{4}"), replaced(read(0, 1, 2), moved, "yyyy-MM-dd"))
+            .when(read(2, 1, 0).isNotNull(), replaced(read(2, 1, 0), moved, "dd-MM-yyyy"))
+            .otherwise(replaced(read(2, 0, 1), month_first, "MM-dd-yyyy")))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value in one of FORMATS; an impossible date or address stays."""
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     address = F.array_join(F.transform(_permute(F.transform(octets, lambda o: _symbol(o, 256)), key),
                                        lambda s: s["value"].cast("string")), ".")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    cycles, days = DAY_RADICES
-    parts = F.array(_symbol(F.floor(day / days), cycles), _symbol(F.pmod(day, F.lit(days)), days))
-    date = _let(_permute(parts, key), lambda p: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (p[0]["value"] * days + p[1]["value"]).cast("int")).cast("string"))
     is_a = lambda name: value.rlike(f"^(?:{FORMATS[name]})$")
     local = F.substring_index(value, "@", 1)
     return (F.when(is_a("email"), F.concat(_characters(local, key), F.substring(
                 value, F.length(local) + 1, F.length(value))))
             .when(is_a("address"), F.when(F.forall(octets, lambda o: o < 256), address).otherwise(value))
-            .when(is_a("date"), F.when(day.between(0, cycles * days - 1), date).otherwise(value))
+            .when(is_a("date"), _date(value, key))
             .when(is_a("account"), _account(value, key))
             .otherwise(_characters(value, key)))
 
@@ -103,9 +139,10 @@ def pseudonym(value: Column, key: Column) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with pseudonyms in `text`, and `n_replaced`: how many values were changed.
 
-    E-mail names, internet addresses, dates (year-month-day), phone, identity
-    and account numbers and long mixed tokens are replaced wherever they occur
-    in the whole text. Other text is kept byte by byte; null and empty texts
+    E-mail names, internet addresses, dates in digits with a four-digit year,
+    phone, identity and account numbers and long mixed tokens are replaced
+    wherever they occur in the whole text. Phone numbers start with a country
+    code or a 0, or stand in groups as usual in North America or Spain. Other text is kept byte by byte; null and empty texts
     stay. Nobody without `key` can undo or repeat the pseudonyms. A column
     named `n_replaced` is replaced.
     """

@@ -124,6 +124,30 @@ def test_pseudonyms_of_a_format_are_a_permutation(documents):
     assert pseudonymise(documents(rows), "k").select("text").distinct().count() == 3000
 
 
+def test_pseudonyms_of_phone_numbers_and_dates_of_several_countries(documents):
+    # Made-up phone numbers and dates.
+    values = ["+49 30 1234567", "+49 (0)30 123 45 67", "0049 30 1234567", "+33 6 12 34 56 78", "06 12 34 56 78",
+              "06.12.34.56.78", "0612345678", "030 1234567", "(030) 1234567", "0171/1234567", "+34 612 345 678",
+              "612 345 678", "612 34 56 78", "91 234 56 78", "+442079460123", "31.12.1999", "12/31/1999",
+              "31/12/1999", "1.2.1999", "1999/12/31", "31-12-1999", "31. 12. 1999", "1999-12-31"]
+    kept = ["31.31.1999", "0.0123456789", "1 612 345 678", "version 1.2.3", "12 345", "08:30", "2021"]
+    got = {r["doc_id"]: r for r in pseudonymise(documents(
+        [(i, f"Call or see {v}, please.") for i, v in enumerate(values + kept)]), "k").collect()}
+    new = [got[i]["text"].removeprefix("Call or see ").removesuffix(", please.") for i in range(len(got))]
+    assert new[len(values):] == kept
+    for old, v in zip(values, new):
+        assert v != old and re.sub(r"\d+", "", v) == re.sub(r"\d+", "", old), (old, v)
+    day, month, year = new[values.index("31.12.1999")].split(".")
+    assert new[-len(kept) - 1] == f"{year}-{month}-{day}" and new[values.index("31/12/1999")] == f"{day}/{month}/{year}"
+
+
+def test_pseudonyms_of_dates_are_a_permutation_in_either_order(documents):
+    rows = [(a * 40 + b, f"{a:02d}/{b:02d}/1999") for a in range(1, 32) for b in range(1, 32)
+            if min(a, b) <= 12 and max(a, b) <= 28]
+    new = [r["text"] for r in pseudonymise(documents(rows), "k").collect()]
+    assert len(set(new)) == len(rows) > 500
+
+
 def test_token_totals_for_every_limit(documents, words):
     rows = [(i, " ".join(words(i, i % 37))) for i in range(120)] + [(500, None)]
     lengths = [r[0] for r in encoded_lengths(documents(rows)).collect()]
