@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,3 +112,41 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = saved(small, "links")
     roots = edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return edges.select("node", F.col("to").alias("component")).union(roots)
+
+
+def further_pairs(entries: DataFrame, marks: DataFrame, groups: DataFrame, n_marks: int,
+                  small: int = 24) -> DataFrame:
+    """Pairs (a, b) of nodes that share a key but are not in one group yet.
+
+    `entries` has (key, node), `marks` has (node, marks) with `n_marks` hashes
+    that similar nodes mostly have in common, `groups` comes from
+    `connected_components`. All such pairs of a key with at most `small` nodes
+    are given. The nodes of a larger key meet one leader and are split by one
+    mark after the other until they are few enough, so work does not grow with
+    the square of a key's nodes.
+    """
+    known = (entries.join(broadcast_if_small(groups), "node", "left")
+             .select("key", "node", F.coalesce("component", "node").alias("group"),
+                     F.pmod("key", F.lit(n_marks)).cast("int").alias("start")))
+    found = []
+    for level in range(n_marks + 1):
+        mixed = (known.groupBy("key").agg(
+            F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+            F.min_by(F.struct("node", "group"), F.xxhash64("node", "key")).alias("leader"))
+            .where("low != high").select("key", "n", "leader"))
+        here = saved(known.join(mixed, "key"), "mixed-keys")
+        few = (here.where(F.col("n") <= small).groupBy("key")
+               .agg(F.collect_list(F.struct("node", "group")).alias("nodes"))
+               .select("nodes", F.explode("nodes").alias("x")).select("x", F.explode("nodes").alias("y"))
+               .where("x.node < y.node AND x.group != y.group").select("x.node", F.col("y.node").alias("other")))
+        many = here.where(F.col("n") > small)
+        led = many.where("group != leader.group").select("node", F.col("leader.node").alias("other"))
+        found.append(few.union(led).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
+        if level == n_marks or many.isEmpty():
+            break
+        mark = F.get("marks", (F.col("start") + level) % n_marks)
+        # The first split is made twice, so that one differing mark does not part a pair for good.
+        turns = F.array(*(F.col("start") + turn for turn in ((0, n_marks // 2) if level == 0 else (0,))))
+        known = (many.withColumn("start", F.explode(turns)).join(marks, "node")
+                 .select(F.xxhash64("key", "start", mark).alias("key"), "node", "group", "start"))
+    return reduce(DataFrame.union, found).distinct()

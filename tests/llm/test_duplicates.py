@@ -67,6 +67,22 @@ def test_fuzzy_lines_equal_brute_force(documents, words):
     assert sorted(kept) == sorted(min(k for k in group if group[k] == g) for g in set(group.values()))
 
 
+def test_fuzzy_lines_of_one_template(documents, words):
+    # Pairs of similar lines among many that only have their template in common.
+    template = " ".join(words(8, 30))
+    lines = []
+    for seed in range(150):
+        own = " ".join(words(1000 + seed, 14))
+        lines += [f"{template} {own} {' '.join(words(n + seed, 2))}" for n in (2000, 3000)]
+    cut = [{x[i : i + 8] for i in range(len(x) - 7)} for x in lines]
+    alike = lambda i, j: len(cut[i] & cut[j]) >= 0.8 * len(cut[i] | cut[j])
+    links = [(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if alike(i, j)]
+    group = {r["doc_id"]: r["group_id"] for r in line_groups(documents(list(enumerate(lines)))).collect()}
+    found = sum(group[i] == group[j] for i, j in links)
+    print("links found", found, "of", len(links))
+    assert found >= 0.97 * len(links) > 90
+
+
 def test_compact_windows_equal_brute_force():
     rng = np.random.default_rng(1)
     for n in (1, 4, 5, 64, 200):
