@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 
 from claimflow.llm.lines import line_groups
-from claimflow.llm.near_documents import aligned_share, near_document_classes
+from claimflow.llm.near_documents import aligned_share, near_document_classes, order_sketches
 from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
 from claimflow.llm.tables import connected_components
 from claimflow.llm.vectors import vector_links
@@ -31,6 +31,21 @@ def test_near_documents(spark, documents, words):
     assert near_document_classes(documents(rows[:0])).count() == 0
 
 
+def test_documents_with_scattered_changes_share_a_sketch(words):
+    rng = np.random.default_rng(4)
+    for changed, least in ((0.15, 99), (0.18, 97)):
+        shared = 0
+        for seed in range(100):
+            text = [f"{w}{i}" for i, w in enumerate(words(seed, 400))]
+            edited = list(text)
+            for i in rng.choice(400, int(400 * changed), replace=False):
+                edited[i] = f"new{i}"
+            pairs = zip(order_sketches(" ".join(text)), order_sketches(" ".join(edited)), strict=True)
+            shared += any(a == b for a, b in pairs)
+        print("share a sketch", changed, shared)
+        assert shared >= least
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
