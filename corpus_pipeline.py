@@ -27,20 +27,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
             .where(F.col("score") >= KEEP_SCORE).select("row.*"))
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, a key that rows without or with a repeated doc_id have too."""
+    return docs.withColumn("_row", F.xxhash64(F.struct("doc_id", "text"), F.col("doc_id").isNull()))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates; repeated rows count as copies.
 
-    Rows without a doc_id stay, one for each different text.
+    The smallest doc_id stays; a row without one stays only if its whole group has none.
     """
-    kept = near_document_classes(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.union(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    keyed = _with_row_key(docs)
+    classes = near_document_classes(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id").distinct()
+    kept = (keyed.select("doc_id", "_row").join(classes, "_row").groupBy("class_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the table `benchmark`."""
-    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _with_row_key(docs)
+    leaks = benchmark_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -169,6 +169,16 @@ def test_long_texts_are_encoded_in_parts_without_changing_the_count(words):
     assert len(text) > 200_000 and encoded_length(Pieces, text) == 60_000
 
 
+def test_pipeline_filters_rows_without_or_with_a_repeated_id(spark, documents, words, tmp_path):
+    text, item, clean = (" ".join(words(seed, 60)) for seed in (1, 2, 3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = lambda df: sorted(((r["doc_id"] or 0, r["text"]) for r in df.collect()))
+    copies = documents([(5, text), (None, text), (None, text + " end"), (None, clean), (7, text)])
+    assert rows(corpus_pipeline.keep_one_of_near_copies(spark, copies, "")) == [(0, clean), (5, text)]
+    leaks = documents([(None, item), (4, item), (4, clean), (None, clean)])
+    assert rows(corpus_pipeline.drop_benchmark_leaks(spark, leaks, str(tmp_path))) == [(0, clean), (4, clean)]
+
+
 @pytest.mark.parametrize("folder", ["small"])
 def test_pipeline_stages_take_effect(spark, request, folder, tmp_path):
     folder = request.getfixturevalue(folder)
