@@ -73,10 +73,10 @@ def require_min_age(cohort: DataFrame, on: dt.date = dt.date(2009, 1, 1),
     return cohort.where(age_ok(on, years))
 
 
-def _enrollment_aggs(years: Sequence[int], parts: Sequence[str]) -> list[Column]:
+def enrollment_aggs(years: Sequence[int], parts: Sequence[str] = COVERAGE_PARTS) -> list[Column]:
     """`enrolled` and `fee_for_service` aggregates over a person's rows of `years`.
 
-    Rows without a year (other sources in a union) are ignored.
+    Rows of other years or without one (other sources in a union) are ignored.
     """
     full = None
     for p in parts:
@@ -90,7 +90,8 @@ def _enrollment_aggs(years: Sequence[int], parts: Sequence[str]) -> list[Column]
         has_full = F.coalesce(F.max(in_year & full), F.lit(False))
         present = has if present is None else (present & has)
         enrolled = has_full if enrolled is None else (enrolled & has_full)
-    ffs = present & F.coalesce(F.max("hmo_months") == 0, F.lit(False))
+    months = F.when(F.col("year").isin(list(years)), F.col("hmo_months"))
+    ffs = present & F.coalesce(F.max(months) == 0, F.lit(False))
     return [enrolled.alias("enrolled"), ffs.alias("fee_for_service")]
 
 
@@ -104,7 +105,7 @@ def enrollment_facts(bene: DataFrame, years: Sequence[int] = (2008, 2009),
     map-side combining; no distinct aggregation.
     """
     return (bene.where(F.col("year").isin(list(years)))
-            .groupBy("bene_id").agg(*_enrollment_aggs(years, parts)))
+            .groupBy("bene_id").agg(*enrollment_aggs(years, parts)))
 
 
 def require_continuous_enrollment(cohort: DataFrame, bene: DataFrame,
@@ -152,15 +153,17 @@ def require_alive_at_index(cohort: DataFrame) -> DataFrame:
     return cohort.where(alive_ok())
 
 
-def _index_aggs(year: int) -> list[Column]:
-    """First event date in `year` and last event date before it, over `dx_dt`."""
+def index_aggs(year: int, date: Column | None = None) -> list[Column]:
+    """First event date in `year` and last event date before it, over `dx_dt` or another date."""
+    date = F.col("dx_dt") if date is None else date
     start, end = _year_start(year), _year_start(year + 1)
-    in_year = (F.col("dx_dt") >= start) & (F.col("dx_dt") < end)
-    return [F.min(F.when(in_year, F.col("dx_dt"))).alias("index_dt"),
-            F.max(F.when(F.col("dx_dt") < start, F.col("dx_dt"))).alias("last_prior_dt")]
+    in_year = (date >= start) & (date < end)
+    return [F.min(F.when(in_year, date)).alias("index_dt"),
+            F.max(F.when(date < start, date)).alias("last_prior_dt")]
 
 
-def _washout_ok(days: int) -> Column:
+def washout_ok(days: int) -> Column:
+    """No earlier event, or the last one lies more than `days` before the index date."""
     return (F.col("last_prior_dt").isNull()
             | (F.col("last_prior_dt") < F.date_sub("index_dt", days)))
 
@@ -178,9 +181,9 @@ def person_facts(bene: DataFrame, events: DataFrame, year: int = 2009,
         "bene_id", "year", *parts, "hmo_months", F.lit(None).cast("date").alias("dx_dt"))
     ev = events.select("bene_id", "dx_dt")
     facts = rows.unionByName(ev, allowMissingColumns=True).groupBy("bene_id").agg(
-        *_enrollment_aggs(enrollment_years, parts), *_index_aggs(year))
+        *enrollment_aggs(enrollment_years, parts), *index_aggs(year))
     return facts.select("bene_id", "enrolled", "fee_for_service", "index_dt",
-                        _washout_ok(washout_days).alias("washout_ok"))
+                        washout_ok(washout_days).alias("washout_ok"))
 
 
 def cohort_flags(bene: DataFrame, events: DataFrame, *, year: int = 2009,
@@ -207,11 +210,11 @@ def cohort_flags(bene: DataFrame, events: DataFrame, *, year: int = 2009,
         F.col("washout_ok"),
         alive_ok(),
     ]
-    step = _leading_passes(passes)
+    step = leading_passes(passes)
     return flags.select(*BASE_COLUMNS, "index_dt", step.alias("step"))
 
 
-def _leading_passes(passes: Sequence[Column]) -> Column:
+def leading_passes(passes: Sequence[Column]) -> Column:
     """1 + the number of leading criteria passed; NULL counts as failed."""
     out = F.lit(len(passes) + 1)
     for k in range(len(passes), 0, -1):

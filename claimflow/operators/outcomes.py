@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -112,3 +112,20 @@ def analysis_cohort(final_step: DataFrame, bene: DataFrame, inpatient: DataFrame
         died_within_col(days).alias("died_1y"),
         days_followed_col(days).alias("days_followed"),
     )
+
+
+def event_free_curve(persons: DataFrame) -> DataFrame:
+    """Kaplan-Meier curve of the time to a first admission.
+
+    `persons` has one row per person: `day`, the last day followed, and
+    `admitted`, whether that day ended in an admission (else the person is
+    censored). Columns: day, n_at_risk, n_admitted, n_censored, admission_free.
+    Windows run over the few rows left after counting by day.
+    """
+    days = persons.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.count_if("admitted").alias("n_admitted"))
+    onwards = Window.orderBy(F.desc("day"))
+    at_risk = days.withColumn("n_at_risk", F.sum("n").over(onwards))
+    return at_risk.select(
+        "day", "n_at_risk", "n_admitted", (F.col("n") - F.col("n_admitted")).alias("n_censored"),
+        F.product(1 - F.col("n_admitted") / F.col("n_at_risk")).over(Window.orderBy("day"))
+        .alias("admission_free"))

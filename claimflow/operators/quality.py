@@ -4,10 +4,8 @@ A rule yields one row `(check_name, n_flagged, n_records)`, where
 `n_records` is the row count of the checked table and a NULL predicate is
 not a violation. Rules only count; they never remove or change rows.
 
-Six constructors express every rule. Rules that relate claims to persons
-first collapse the claims to one row per person and date with map-side
-combining, so a person holding a large share of all rows costs one row per
-date in the shuffle, not one per claim.
+Six constructors express every rule. Rules that relate claims to persons join
+only the columns they compare.
 
 `quality_report` computes all seventeen default rules with one pass per
 table: beneficiary-years are summarised per person once, and every claim

@@ -74,7 +74,7 @@ def approx_profile(bene: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
     Row counts stay exact. At `rsd=0.005` the estimates' relative standard
     error is about 0.5%, and small counts are nearly exact.
     """
-    return _profile(bene, inpatient, outpatient, pde, dx, exact=False, rsd=rsd)
+    return _profile(bene, inpatient, outpatient, pde, dx, exact=False, rsd=rsd).orderBy("ordinal")
 
 
 def _fixed(x: str, digits: int) -> str:

@@ -21,6 +21,8 @@ from claimflow.operators import outcomes as O
 from claimflow.operators import quality as Q
 from claimflow.operators import reports as R
 from claimflow.operators import staging as T
+from claimflow.operators import utilization as U
+from claimflow.operators import violations as V
 from claimflow.plans import study as S
 from claimflow.sources import raw as RAW
 from claimflow.sources.sinks import (
@@ -294,6 +296,29 @@ def quality_report(spark: SparkSession, release_dir: str) -> DataFrame:
     return S.quality_checks(_staged(spark, release_dir))
 
 
+def quality_report_by_year(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The seventeen quality rules by file year or claim year."""
+    return V.quality_report_by_year(_staged(spark, release_dir))
+
+
+def quality_violations(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The records behind every count of the quality report."""
+    return V.quality_violations(_staged(spark, release_dir))
+
+
+# Use of care.
+def person_year_utilization(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Claims, fills and money per person and year, people without care included."""
+    return U.person_year_utilization(_staged(spark, release_dir))
+
+
+def readmission_study(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Hospital stays and those followed by another within 30 days; their rate is written as a report."""
+    stays = U.hospital_stays(stage_inpatient(spark, release_dir)).checkpoint()
+    write_reports({"readmissions": U.readmission_summary(stays)}, fresh_folder(spark, "readmissions"))
+    return stays
+
+
 # Code sets and comorbidity.
 def depression_events(spark: SparkSession, release_dir: str) -> DataFrame:
     """Distinct dated depression diagnosis events (any setting or position)."""
@@ -430,6 +455,16 @@ def follow_up_time(spark: SparkSession, release_dir: str) -> DataFrame:
     return O.follow_up_time(final, O.first_event_dates(final, staged["stg_inpatient"]))
 
 
+def admission_free_curve(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Share of the final cohort not yet admitted to hospital, by day after the diagnosis."""
+    staged, final = _final_step(spark, release_dir)
+    followed = (final.join(O.first_event_dates(final, staged["stg_inpatient"]), ["bene_id", "index_dt"], "left")
+                .select("bene_id", "first_admit_dt", O.days_followed_col().alias("day"),
+                        F.coalesce(F.datediff("first_admit_dt", "index_dt") == O.days_followed_col(), F.lit(False))
+                        .alias("admitted")).distinct())
+    return O.event_free_curve(followed).orderBy("day")
+
+
 def attach_year_covariates(spark: SparkSession, release_dir: str) -> DataFrame:
     """Each member paired with their 2009 chronic-condition depression flag."""
     staged, final = _final_step(spark, release_dir)
