@@ -19,6 +19,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -146,7 +147,7 @@ class PieceEncoder:
     _FINER = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
     _WORD = re.compile(r" ?\S+")
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most_pieces: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most_pieces: int = 400_000):
         self.texts, self.most_pieces = encode, most_pieces
         self.line_break = encode(["\n"])[0]
         self._forget()
@@ -190,26 +191,24 @@ class PieceEncoder:
         return ids, _sums(sizes, counts)
 
 
-def _writer(vocabulary, end_id: int):
-    encoders = {}
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> PieceEncoder:
+    """The tokenizer with its known pieces, which all tasks of a Python process share."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
 
-    def encoder() -> PieceEncoder:
-        if not encoders:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-            from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True  # their names in a text are text
+    return PieceEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-            tokenizer = Tokenizer.from_str(vocabulary.value)
-            tokenizer.encode_special_tokens = True  # their names in a text are text
-            encoders[0] = PieceEncoder(lambda texts: [
-                e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        return encoders[0]
 
+def _writer(vocabulary, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, sizes = encoder().encode(batch.column("text").to_pylist())
+            ids, sizes = _encoder(vocabulary.value).encode(batch.column("text").to_pylist())
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             words, offsets = pack(ids)
             yield pa.RecordBatch.from_pydict({
