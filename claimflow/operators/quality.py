@@ -111,12 +111,15 @@ def after_death(df: DataFrame, date_col: str, deaths: DataFrame, name: str,
     """Rows dated after the person's earliest death date.
 
     `grain="day"` compares dates (the day of death is allowed); `"year"`
-    compares a year column with the calendar year of death.
+    compares a year column with the calendar year of death. Only rows of persons
+    with a death date are kept in the join; all rows are counted apart from it.
     """
-    joined = df.select("bene_id", date_col).join(deaths.select("bene_id", "death_dt"), "bene_id", "left")
     later = (F.col(date_col) > F.year("death_dt")) if grain == "year" else (
         F.col(date_col) > F.col("death_dt"))
-    return _rule_row(joined, name, F.count_if(later), F.count(F.lit(1)))
+    flagged = df.select("bene_id", date_col).join(deaths.select("bene_id", "death_dt"), "bene_id").agg(
+        F.count_if(later).alias("flagged"), F.lit(0).alias("records"))
+    records = df.agg(F.lit(0).alias("flagged"), F.count(F.lit(1)).alias("records"))
+    return _rule_row(flagged.union(records), name, F.sum("flagged"), F.sum("records"))
 
 
 def orphans(df: DataFrame, persons: DataFrame, name: str) -> DataFrame:

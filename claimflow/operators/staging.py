@@ -19,6 +19,7 @@ from claimflow.functions.parsing import (
     number_sql,
     parse_yyyymmdd,
     quote_ident,
+    sql_string,
     whole_number_sql,
     yyyymmdd_sql,
 )
@@ -157,14 +158,23 @@ def unpivot_codes(raw: DataFrame, ids: Sequence[str],
     )
 
 
-def stage_diagnoses(claims: Mapping[str, DataFrame]) -> DataFrame:
+def claims_with_codes(raw: DataFrame, prefixes: Sequence[str], pattern: str = DIAGNOSIS_COLUMNS) -> DataFrame:
+    """Claims with at least one numbered code that starts with one of `prefixes`."""
+    columns = [quote_ident(c) for c in raw.columns if re.match(pattern, c, re.IGNORECASE)]
+    return raw.where(" OR ".join(f"startswith({c}, {sql_string(p)})" for c in columns for p in prefixes))
+
+
+def stage_diagnoses(claims: Mapping[str, DataFrame], prefixes: Sequence[str] = ()) -> DataFrame:
     """`stg_claim_dx`: long diagnoses over claim settings, dated by claim start.
 
     `claims` maps a setting label (`inpatient`, `outpatient`) to its raw claim
-    table. Undated rows and repeated codes are kept.
+    table. Undated rows and repeated codes are kept. With `prefixes`, only
+    claims that have such a code are turned into rows at all.
     """
     frames = []
     for setting, raw in claims.items():
+        if prefixes:
+            raw = claims_with_codes(raw, prefixes)
         long = unpivot_codes(raw, ["desynpuf_id", "clm_id", "clm_from_dt"])
         frames.append(long.select(
             F.col("desynpuf_id").alias("bene_id"),

@@ -9,7 +9,7 @@ persist: those write under a fresh folder in the cluster's shared folder
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,7 +322,18 @@ def readmission_study(spark: SparkSession, release_dir: str) -> DataFrame:
 # Code sets and comorbidity.
 def depression_events(spark: SparkSession, release_dir: str) -> DataFrame:
     """Distinct dated depression diagnosis events (any setting or position)."""
-    return C.code_set_events(stage_diagnoses(spark, release_dir))
+    return C.code_set_events(_claims_diagnoses(spark, release_dir, C.DEPRESSION_PREFIXES))
+
+
+def _claims_diagnoses(spark: SparkSession, release_dir: str, prefixes: Sequence[str]) -> DataFrame:
+    """Diagnoses of the claims that have a code starting with one of `prefixes`."""
+    return T.stage_diagnoses({t: _raw_table(spark, release_dir, t) for t in ("inpatient", "outpatient")}, prefixes)
+
+
+def _flags(spark: SparkSession, release_dir: str, study: S.Study = S.DEPRESSION_STUDY) -> DataFrame:
+    """Criterion flags of a study over a release."""
+    return S.study_flags({"stg_bene": stage_beneficiaries(spark, release_dir),
+                          "stg_claim_dx": _claims_diagnoses(spark, release_dir, study.prefixes)}, study)
 
 
 def _final_step(spark: SparkSession, release_dir: str, study: S.Study = S.DEPRESSION_STUDY):
@@ -333,7 +344,7 @@ def _final_step(spark: SparkSession, release_dir: str, study: S.Study = S.DEPRES
     is a small share of the population.
     """
     staged = _staged(spark, release_dir)
-    return staged, C.cohort_step(S.study_flags(staged, study), 7).checkpoint()
+    return staged, C.cohort_step(_flags(spark, release_dir, study), 7).checkpoint()
 
 
 def baseline_conditions(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -366,7 +377,7 @@ def _step(spark: SparkSession, release_dir: str, k: int) -> DataFrame:
     operators; from step 5 on the criterion flags (which read diagnoses) are used.
     """
     if k >= 5:
-        return C.cohort_step(S.study_flags(_staged(spark, release_dir)), k)
+        return C.cohort_step(_flags(spark, release_dir), k)
     bene = T.stage_beneficiaries(_raw_bene(spark, release_dir))
     rows = C.base_population(bene)
     if k >= 2:
@@ -416,15 +427,13 @@ def require_alive_at_index(spark: SparkSession, release_dir: str) -> DataFrame:
 def attrition_counts(spark: SparkSession, release_dir: str,
                      study: S.Study = S.DEPRESSION_STUDY) -> DataFrame:
     """Rows remaining after each of the seven cohort steps."""
-    return C.attrition_counts(S.study_flags(_staged(spark, release_dir), study),
-                              study.step_labels)
+    return C.attrition_counts(_flags(spark, release_dir, study), study.step_labels)
 
 
 def cohort_exclusions(spark: SparkSession, release_dir: str) -> DataFrame:
     """Where each base-population row leaves the study, for auditing attrition."""
     study = S.DEPRESSION_STUDY
-    return C.exclusion_audit(S.study_flags(_staged(spark, release_dir), study),
-                             study.step_labels)
+    return C.exclusion_audit(_flags(spark, release_dir, study), study.step_labels)
 
 
 def attrition_report(spark: SparkSession, release_dir: str) -> DataFrame:

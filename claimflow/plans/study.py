@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.functions.codes import (
     DEPRESSION_PREFIXES,
@@ -152,12 +153,21 @@ def staged_release(spark: SparkSession, release_dir: str, fmt: str = "parquet")
     })
 
 
+def reachable(dx: DataFrame, study: Study, days: int) -> DataFrame:
+    """Diagnoses that lie in the index year or up to `days` before it.
+
+    Spark applies the dates to whole claims, before each becomes a row per code.
+    """
+    start = dt.date(study.index_year, 1, 1) - dt.timedelta(days=days)
+    return dx.where(F.col("dx_dt").between(start, dt.date(study.index_year, 12, 31)))
+
+
 def study_flags(staged: Mapping[str, DataFrame], study: Study = DEPRESSION_STUDY,
                 events: DataFrame | None = None) -> DataFrame:
     """Criterion flags of the base population (see `cohort_flags`)."""
     bene = staged["stg_bene"]
     if events is None:
-        events = C.code_set_rows(staged["stg_claim_dx"], study.prefixes)
+        events = C.code_set_rows(reachable(staged["stg_claim_dx"], study, study.washout_days), study.prefixes)
     deaths = Q.death_dates(bene) if study.death_source == ANY_RECORD else None
     return C.cohort_flags(bene, events, year=study.index_year, age_on=study.age_on,
                           min_age=study.min_age, enrollment_years=study.enrollment_years,
@@ -167,7 +177,7 @@ def study_flags(staged: Mapping[str, DataFrame], study: Study = DEPRESSION_STUDY
 def final_cohort_outputs(spark: SparkSession, staged: Mapping[str, DataFrame],
                          final_step: DataFrame, study: Study = DEPRESSION_STUDY) -> dict:
     """Baseline conditions, Charlson score and the analysis cohort of a final step."""
-    conditions = K.baseline_conditions(final_step, staged["stg_claim_dx"],
+    conditions = K.baseline_conditions(final_step, reachable(staged["stg_claim_dx"], study, study.baseline_days),
                                        charlson_codes(spark), study.baseline_days,
                                        prefix_lengths())
     score = K.comorbidity_score(conditions, charlson_hierarchy(spark))
@@ -260,7 +270,7 @@ def run_study(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str,
     steps = {name: C.cohort_step(flags, k) for k, name in enumerate(STEP_TABLES, start=1)}
     steps["attrition"] = C.attrition_counts(flags, study.step_labels)
     steps["baseline_conditions"] = K.baseline_conditions(
-        C.cohort_step(flags, 7), staged["stg_claim_dx"], first["charlson_codes"],
+        C.cohort_step(flags, 7), reachable(staged["stg_claim_dx"], study, study.baseline_days), first["charlson_codes"],
         study.baseline_days, prefix_lengths())
     third = w.layer(steps, {"data_quality": second["dq_checks"]} if with_reports else no_reports)
 
@@ -289,8 +299,6 @@ def run_study_from_release(spark: SparkSession, release_dir: str, out_dir: str,
 def output_counts(spark: SparkSession, out_dir: str,
                   names: Sequence[str] = STUDY_TABLES) -> DataFrame:
     """`table_name`, `n_rows` of committed tables under `out_dir`."""
-    from pyspark.sql import functions as F
-
     frames = [read_table(spark, out_dir, n).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(n).alias("table_name"), "n_rows") for n in names]
     out = frames[0]

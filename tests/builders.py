@@ -28,7 +28,7 @@ DRUG_EVENT_COLUMNS = (
 )
 
 DEFAULT_BENE = {
-    "bene_birth_dt": "19400101",
+    "bene_birth_dt": "19390817",
     "bene_sex_ident_cd": "2",
     "bene_hi_cvrage_tot_mons": "12",
     "bene_smi_cvrage_tot_mons": "12",
@@ -58,7 +58,7 @@ def claim(person: str | None, clm_id: str, start: str | None, codes=(), end: str
 
 
 def fill(person: str, pde_id: str, date: str | None, days: str | None, **fields) -> dict:
-    return {"desynpuf_id": person, "pde_id": pde_id, "srvc_dt": date, "prod_srvc_id": "00093",
+    return {"desynpuf_id": person, "pde_id": pde_id, "srvc_dt": date, "prod_srvc_id": "55512",
             "days_suply_num": days, **fields}
 
 
