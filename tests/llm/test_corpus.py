@@ -195,5 +195,7 @@ def test_pipeline_stages_take_effect(spark, request, folder, tmp_path):
             assert docs.columns == columns
         if number < 3:
             assert docs.count() <= before.count()
-    assert docs.select("shard", "slot").distinct().count() == docs.count()
+    assert docs.select("shard", "slot").distinct().count() == docs.count() == before.count()
+    assert docs.columns == [*columns, "shard", "slot"]
+    assert docs.select(*columns).exceptAll(before).isEmpty()
     assert "TOKENIZER_DIR" in os.environ

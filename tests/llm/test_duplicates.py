@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 
 from claimflow.llm.lines import line_groups
-from claimflow.llm.near_documents import aligned_share, near_document_classes, order_sketches
+from claimflow.llm.near_documents import aligned_share, banded_matches, near_document_classes, order_sketches
 from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
 from claimflow.llm.tables import connected_components
 from claimflow.llm.vectors import vector_links
@@ -65,6 +65,37 @@ def test_alignment_is_close_to_the_edit_distance(words):
         assert abs(share - (1 - edit_distance(a, b) / max(len(a), len(b)))) < 0.05
 
 
+def test_banded_matches_are_a_longest_common_subsequence():
+    rng = np.random.default_rng(5)
+    for _ in range(40):
+        a, b = (rng.integers(1, 9, rng.integers(1, 40)).astype(np.uint64) for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            last = 0
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
+        assert banded_matches(a, b, 40) == row[-1]
+
+
+def test_copies_of_template_documents_are_found(documents, words):
+    # Ten templates of ten documents each; every document has a copy with an eighth of its words changed.
+    rng = np.random.default_rng(6)
+
+    def changed(text, share):
+        return [f"new{rng.integers(1 << 40)}" if rng.random() < share else w for w in text]
+
+    rows, pairs = [], []
+    for template in range(10):
+        text = [f"{w}{i}" for i, w in enumerate(words(template, 300))]
+        for _ in range(10):
+            own = changed(text, 0.3)
+            pairs.append((len(rows), len(rows) + 1))
+            rows += [(len(rows), " ".join(own)), (len(rows) + 1, " ".join(changed(own, 0.12)))]
+    got = {r["doc_id"]: r["class_id"] for r in near_document_classes(documents(rows)).collect()}
+    assert sum(got[a] == got[b] for a, b in pairs) == 100
+    assert len(set(got.values())) == 100
+
+
 def test_fuzzy_lines_equal_brute_force(documents, words):
     line = " ".join(words(5, 40))
     texts = [line, line.replace(line[60:64], "____", 1), " ".join(words(6, 40)), "  ", "short", "short",
