@@ -17,7 +17,7 @@ from claimflow.llm.mixing import taken_words
 from claimflow.llm.near_documents import near_document_classes
 from claimflow.llm.quality import KEEP_SCORE, score_quality, train_quality_model
 from claimflow.llm.sharding import shard_documents
-from claimflow.llm.tables import read_table, saved
+from claimflow.llm.tables import read_table, saved, text_bytes
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,8 +68,15 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shard and slot of every document: (doc_id, size, text_crc32, shard, slot)."""
-    return shard_documents(docs)
+    """Every document with its `shard` and its `slot` there; columns of these names are replaced.
+
+    Documents with equal text share a shard, and repeated rows have a slot each.
+    """
+    docs = docs.drop("shard", "slot")
+    places = shard_documents(docs).select(F.struct("doc_id", "size", "text_crc32").alias("key"), "shard", "slot")
+    key = F.struct("doc_id", (text_bytes() + 1).alias("size"), F.crc32("text").alias("text_crc32"))
+    different = docs.groupBy(key.alias("key")).agg(F.first(F.struct("*")).alias("row"))
+    return places.join(different, "key").select("row.*", "shard", "slot")
 
 
 STAGES = [
