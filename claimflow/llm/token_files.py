@@ -147,7 +147,7 @@ class PieceEncoder:
     _FINER = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
     _WORD = re.compile(r" ?\S+")
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most_pieces: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most_pieces: int = 600_000):
         self.texts, self.most_pieces = encode, most_pieces
         self.line_break = encode(["\n"])[0]
         self._forget()
@@ -177,13 +177,19 @@ class PieceEncoder:
             out[i] = np.array(ids, np.uint32)
         return np.concatenate(out), np.array([len(ids) for ids in out])
 
+    def _even(self, text: str) -> bool:
+        """Whether every space stands alone between visible characters; plain searches settle most texts."""
+        if not text.isascii() or any(c in text for c in "\t\r\v\f\x1c\x1d\x1e\x1f"):
+            return self._UNEVEN.search(text) is None
+        return not ("  " in text or " \n" in text or "\n " in text or text.startswith(" ") or text.endswith(" "))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
         if len(self.pieces.numbers) > self.most_pieces:
             self._forget()
         pieces, counts = [], []
         for text in texts:
-            own = self._SPACE.split(text) if self._UNEVEN.search(text) else text.split(" ")
+            own = text.split(" ") if self._even(text) else self._SPACE.split(text)
             own[0] = " " + own[0]
             pieces += own
             counts.append(len(own))
