@@ -107,27 +107,6 @@ def unpack(words: np.ndarray, offsets: np.ndarray, n_ids: int) -> np.ndarray:
     return out
 
 
-class _Known:
-    """Remembers the ids of texts; `learn` gives (ids in a row, number of each) for new ones."""
-
-    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.learn = learn
-        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        numbers = np.fromiter(map(self.numbers.__getitem__, texts), np.int64, len(texts))
-        new = len(self.numbers) - len(self.starts) + 1
-        if new:
-            ids, sizes = self.learn(list(islice(reversed(self.numbers), new))[::-1])
-            self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        first = self.starts[numbers]
-        sizes = self.starts[numbers + 1] - first
-        before = np.cumsum(sizes) - sizes
-        return self.ids[np.repeat(first - before, sizes) + np.arange(sizes.sum())], sizes
-
-
 def _sums(values: np.ndarray, sizes: list[int]) -> np.ndarray:
     """Sums over parts of `values` with the given numbers of values."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum([0, *sizes])])
@@ -137,45 +116,53 @@ class PieceEncoder:
     """Encodes whole texts with a tokenizer, but every distinct piece only once.
 
     The tokenizer never merges across a single space between visible
-    characters, so texts are taken apart there, and new pieces again at marks
-    and line breaks. `encode` is the tokenizer's function for a list of texts.
-    Beyond `most_pieces` all pieces are forgotten together.
+    characters, so texts are taken apart there. `encode` is the tokenizer's
+    function for a list of texts. Beyond `most_pieces` all pieces are forgotten
+    together.
     """
 
     _SPACE = re.compile(r"(?<=\S) (?=\S)")
     _UNEVEN = re.compile(r" (?:(?=\s|\Z)|(?<=\A )|(?<=\s ))")
-    _FINER = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
-    _WORD = re.compile(r" ?\S+")
+    _PLAIN = re.compile(r" ?[^\s](?:[^\t]*[^\s])?")
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most_pieces: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most_pieces: int = 1_000_000):
         self.texts, self.most_pieces = encode, most_pieces
-        self.line_break = encode(["\n"])[0]
+        self.tab = encode(["\t"])[0]
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces, self.parts = _Known(self._learn_pieces), _Known(self._learn_parts)
-
-    def _learn_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A piece is named without the space before it; at the start of a text, where it has none, with one.
-        parts = [self._FINER.split(p[1:] if p.startswith(" ") else " " + p) for p in pieces]
-        ids, sizes = self.parts.look_up([part for own in parts for part in own])
-        return ids, _sums(sizes, [len(own) for own in parts])
-
-    def _learn_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words go to the tokenizer as one text with a line break, which is a token of its own, after each."""
-        words = np.array([len(self.line_break) == 1 and self._WORD.fullmatch(p) is not None for p in parts], bool)
-        out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(parts)
-        own = np.flatnonzero(words)
+        # Pieces are named without the space before them; one at the start of a text, which has none, with one.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids = np.empty(0, np.uint32)
+        self.first = self.sizes = np.empty(0, np.int64)  # where the ids of each piece stand
+
+    def _learn(self) -> None:
+        """Encode the pieces that were numbered since the last time.
+
+        Most go to the tokenizer as one text, with a tab after each, which is a token of its own there.
+        """
+        new = len(self.numbers) - len(self.sizes)
+        pieces = [p[1:] if p.startswith(" ") else " " + p for p in islice(reversed(self.numbers), new)][::-1]
+        plain = np.array([len(self.tab) == 1 and self._PLAIN.fullmatch(p) is not None for p in pieces], bool)
+        known, sizes = [self.ids], np.zeros(new, np.int64)
+        first = np.zeros(new, np.int64)
+        total = len(self.ids)
+        own = np.flatnonzero(plain)
         for chunk in np.array_split(own, len(own) // 10_000 + 1):
             if len(chunk):
-                ids = np.array(self.texts(["".join(parts[i] + "\n" for i in chunk) + "."])[0], np.uint32)
-                ends = np.flatnonzero(ids == self.line_break[0])
-                for i, start, end in zip(chunk.tolist(), [0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True):
-                    out[i] = ids[start:end]
-        rest = np.flatnonzero(~words).tolist()
-        for i, ids in zip(rest, self.texts([parts[i] for i in rest]), strict=True):
-            out[i] = np.array(ids, np.uint32)
-        return np.concatenate(out), np.array([len(ids) for ids in out])
+                ids = np.array(self.texts(["\t".join([pieces[i] for i in chunk.tolist()]) + "\t."])[0], np.uint32)
+                ends = np.flatnonzero(ids == self.tab[0])
+                starts = np.concatenate([[0], ends[:-1] + 1])
+                first[chunk], sizes[chunk] = total + starts, ends - starts
+                known.append(ids)
+                total += len(ids)
+        rest = np.flatnonzero(~plain).tolist()
+        for i, ids in zip(rest, self.texts([pieces[i] for i in rest]), strict=True):
+            first[i], sizes[i] = total, len(ids)
+            known.append(np.array(ids, np.uint32))
+            total += len(ids)
+        self.ids = np.concatenate(known)
+        self.first, self.sizes = np.concatenate([self.first, first]), np.concatenate([self.sizes, sizes])
 
     def _even(self, text: str) -> bool:
         """Whether every space stands alone between visible characters; plain searches settle most texts."""
@@ -185,7 +172,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
-        if len(self.pieces.numbers) > self.most_pieces:
+        if len(self.numbers) > self.most_pieces:
             self._forget()
         pieces, counts = [], []
         for text in texts:
@@ -193,7 +180,11 @@ class PieceEncoder:
             own[0] = " " + own[0]
             pieces += own
             counts.append(len(own))
-        ids, sizes = self.pieces.look_up(pieces)
+        numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+        self._learn()
+        sizes = self.sizes[numbers]
+        before = np.cumsum(sizes) - sizes
+        ids = self.ids[np.repeat(self.first[numbers] - before, sizes) + np.arange(sizes.sum())]
         return ids, _sums(sizes, counts)
 
 
