@@ -10,6 +10,7 @@ pseudonym in every document, and the result looks like the original.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,14 +76,25 @@ def _characters(text: Column, key: Column) -> Column:
     return F.array_join(F.zip_with(chars, moved, lambda c, s: F.char(base(c) + s["value"])), "")
 
 
-def _account(text: Column, key: Column) -> Column:
-    """Permute a number's digits; one with a valid check digit gets a valid one again."""
-    plain = lambda number: F.regexp_replace(number, "[ -]", "")
-    valid = lambda number: F.call_function("luhn_check", plain(number))
-    checked = _let(_characters(F.substring(text, F.lit(1), F.length(text) - 1), key), lambda start:
+def _digits(text: Column, move: Callable[[Column], Column]) -> Column:
+    """`text` with `move` of its digits, read without separators; these stay where they are.
+
+    The 00 before a country code stays too, so that it reads like a plus sign.
+    """
+    start = F.when(text.startswith("00"), 2).otherwise(0)
+    plain = F.regexp_replace(F.substring(text, start + 1, F.length(text)), r"\D", "")
+    before = lambda i: F.length(F.regexp_replace(F.substring(text, start + 1, i - start), r"\D", ""))
+    return _let(move(plain), lambda new: F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(
+        c.between("0", "9") & (i >= start), F.substring(new, before(i) + 1, F.lit(1))).otherwise(c)), ""))
+
+
+def _account(number: Column, key: Column) -> Column:
+    """Permute an account number; one with a valid check digit gets a valid one again."""
+    valid = lambda n: F.call_function("luhn_check", n)
+    checked = _let(_characters(F.substring(number, F.lit(1), F.length(number) - 1), key), lambda start:
                    F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)),
                                         lambda d: F.concat(start, d.cast("string"))), valid)[0])
-    return F.when(valid(text), checked).otherwise(_characters(text, key))
+    return F.when(valid(number), checked).otherwise(_characters(number, key))
 
 
 def _date(text: Column, key: Column) -> Column:
@@ -132,8 +144,9 @@ def pseudonym(value: Column, key: Column) -> Column:
                 value, F.length(local) + 1, F.length(value))))
             .when(is_a("address"), F.when(F.forall(octets, lambda o: o < 256), address).otherwise(value))
             .when(is_a("date"), _date(value, key))
-            .when(is_a("account"), _account(value, key))
-            .otherwise(_characters(value, key)))
+            .when(is_a("account"), _digits(value, lambda number: _account(number, key)))
+            .when(is_a("secret"), _characters(value, key))
+            .otherwise(_digits(value, lambda number: _characters(number, key))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -142,23 +155,30 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     E-mail names, internet addresses, dates in digits with a four-digit year,
     phone, identity and account numbers and long mixed tokens are replaced
     wherever they occur in the whole text. Phone numbers start with a country
-    code or a 0, or stand in groups as usual in North America or Spain. Other text is kept byte by byte; null and empty texts
-    stay. Nobody without `key` can undo or repeat the pseudonyms. A column
-    named `n_replaced` is replaced.
+    code or a 0, or stand in groups as usual in North America or Spain. A
+    number has one pseudonym, whatever separators it is written with. Other
+    text is kept byte by byte; null and empty texts stay. Nobody without `key`
+    can undo or repeat the pseudonyms. A column named `n_replaced` is replaced.
     """
     secret = F.lit(key)
+    # Longer than any name of the input, so that none of its columns is lost.
+    values, new = (name + "_" * max(map(len, docs.columns)) for name in ("found", "new"))
     found = F.when(F.col("text").rlike(r"[@\d]"), F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(1)))
-    return (docs.withColumn("_found", found)
-            .withColumn("_new", F.transform("_found", lambda v: pseudonym(v, secret)))
-            .withColumn("text", F.when(F.size("_found") > 0, F.array_join(F.zip_with(
-                F.split("text", ANY, -1), "_new",
-                lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.coalesce(F.size(F.filter(F.arrays_zip("_found", "_new"),
-                                                 lambda v: v["_found"] != v["_new"])), F.lit(0)))
-            .drop("_found", "_new"))
+    return (docs.withColumn(values, found)
+            .withColumn(new, F.transform(values, lambda v: pseudonym(v, secret)))
+            .withColumn("text", F.when(F.size(values) > 0, F.array_join(F.zip_with(
+                F.split("text", ANY, -1), new,
+                lambda kept, value: F.concat(kept, F.coalesce(value, F.lit("")))), "")).otherwise(F.col("text")))
+            .withColumn("n_replaced", F.coalesce(F.size(F.filter(
+                F.zip_with(values, new, lambda old, value: old != value), lambda changed: changed)), F.lit(0)))
+            .drop(values, new))
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The `documents` table with pseudonyms; the key is the session setting KEY_SETTING."""
+    """The `documents` table with pseudonyms.
+
+    The key is the session setting KEY_SETTING. Without it, each run makes up
+    a secret key of its own: values are then linked within its result only.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, "change this key"))
+    return pseudonymise(docs, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))
