@@ -1,11 +1,11 @@
 """Benchmark decontamination with SimHash windows and exact verification.
 
 A document leaks a benchmark item when some window of it, as many words long
-as the item, has nearly the same five-word shingles. Such a window starts, up
-to the few shingles that may differ, at a shingle it shares with the item, so
-only windows at shared shingles are fingerprinted. Fingerprints are compared
-by blocks of bits: two that differ in few bits agree up to two bits in at
-least one block. Candidates are verified on the shingles themselves.
+as the item, has nearly the same shingles. Each run of five words that a
+document shares with an item places such a window: it starts as far before the
+run as the item does. Fingerprints of windows and items are compared by blocks
+of bits: two that differ in few bits nearly agree in at least one block.
+Candidates are verified on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.tables import read_table, saved
 
-SHINGLE_WORDS = 5
+RUN_WORDS = 5  # equal words in a row that place a window
+SHINGLE_WORDS = 5  # at most; short items are compared by shorter shingles
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 8, 8, 2
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1  # all fingerprints this near share a block
+# All fingerprints that differ in at most 15 bits nearly agree in a block. Of
+# pairs of similarity 0.8, which differ in 10 of 64 bits on average, 98% are
+# within these 15 bits, and more than 99% nearly agree in a block.
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
 BROADCAST_ROWS = 500_000
 
 
@@ -28,12 +31,23 @@ def word_hashes(text: str = "text") -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def shingle_hashes(words: str) -> Column:
-    """Hashes of the five-word shingles of a column of word hashes; none for fewer words."""
+def run_hashes(words: str) -> Column:
+    """Hashes of the runs of five words of a column of word hashes; none for fewer words."""
     w = F.col(words)
-    return F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
-        lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE_WORDS)))))
+    return F.when(F.size(w) >= RUN_WORDS, F.transform(
+        F.sequence(F.lit(0), F.size(w) - RUN_WORDS),
+        lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(RUN_WORDS)))))
+
+
+def shingle_hashes(words: str, item_words: Column) -> Column:
+    """Hashes of the shingles by which words are compared with an item of `item_words` words.
+
+    They are as long as they can be, up to five words, for one replaced,
+    inserted or removed word to leave a similarity of 0.8: a tenth of the item.
+    """
+    size = F.greatest(F.lit(1), F.least(F.lit(SHINGLE_WORDS), F.floor((item_words + 1) / 10))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))),
+                       lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
 def fingerprint(shingles: str) -> Column:
@@ -57,60 +71,51 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
                     similarity: float = SIMILARITY) -> DataFrame:
     """Documents that contain benchmark items: (doc_id, item_id, similarity, start_word).
 
-    One row per document and item, with the most similar window's start.
-    Null texts and ids and empty texts leak nothing; items of fewer than five
-    words are too common to tell a leak and are not searched. Repeated rows
-    give one result. Other columns are ignored.
+    One row per document and item, with the most similar window's start. Items
+    of at least nine words are also found with one word replaced, inserted or
+    removed, as long as five words in a row are left. Null texts and ids and
+    empty texts leak nothing; items of fewer than five words are too common to
+    tell a leak and are not searched. Repeated rows give one result. Other
+    columns are ignored.
     """
     items = saved(
         benchmark.where("item_id IS NOT NULL").select("item_id", word_hashes().alias("words"))
-        .withColumn("item_grams", shingle_hashes("words")).where("item_grams IS NOT NULL")
-        .select("item_id", "item_grams", fingerprint("item_grams").alias("item_print")).distinct(),
-        "benchmark-items")
-    # Two lists of n shingles with similarity s share 2ns/(1+s), so at most
-    # this part of an item may come before the first shingle of a leak.
-    spare = 1 - 2 * similarity / (1 + similarity)
-    first = saved(items.select(F.size("item_grams").alias("n"), F.posexplode("item_grams")
-                               .alias("offset", "gram"))
-                  .where(F.col("offset") <= F.col("n") * spare).groupBy("gram")
-                  .agg(F.collect_set("n").alias("sizes")), "benchmark-shingles")
-    if first.count() <= BROADCAST_ROWS:
-        first = F.broadcast(first)
+        .withColumn("n", F.size("words")).where(F.col("n") >= RUN_WORDS)
+        .withColumn("item_grams", shingle_hashes("words", F.col("n")))
+        .withColumn("item_print", fingerprint("item_grams")).distinct(), "benchmark-items")
+    runs = saved(items.select("n", F.posexplode(run_hashes("words")).alias("offset", "run"))
+                 .groupBy("run").agg(F.collect_set(F.struct("offset", "n")).alias("places")), "benchmark-runs")
+    if runs.count() <= BROADCAST_ROWS:
+        runs = F.broadcast(runs)
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    # A window that would start before the text or end after it is moved inside.
     starts = (texts.select("doc_id", word_hashes().alias("words"))
-              .select("doc_id", F.posexplode(shingle_hashes("words")).alias("start", "gram"))
-              .join(first, "gram").groupBy("doc_id")
-              .agg(F.collect_set(F.struct("start", "sizes")).alias("starts")))
+              .select("doc_id", F.size("words").alias("length"), F.posexplode(run_hashes("words")).alias("at", "run"))
+              .join(runs, "run").select("doc_id", "length", "at", F.explode("places").alias("place"))
+              .select("doc_id", F.col("place.n").alias("n"), F.greatest(F.lit(0), F.least(
+                  F.col("at") - F.col("place.offset"), F.col("length") - F.col("place.n"))).alias("start"))
+              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("starts")))
     starts = saved(starts, "window-starts")
     windows = (texts.join(starts, "doc_id").select("doc_id", "starts", word_hashes().alias("words"))
-               .select("doc_id", "starts", shingle_hashes("words").alias("grams"))
-               .select("doc_id", F.explode(F.flatten(F.transform("starts", lambda s: F.transform(
-                   s["sizes"], lambda n: F.struct(
-                       s["start"].alias("start"), n.alias("n"),
-                       F.slice("grams", s["start"] + 1, n).alias("grams")))))).alias("w"))
-               .select("doc_id", "w.*"))
-    windows = saved(windows.withColumn("print", fingerprint("grams")), "windows")
-
-    near = [sum(1 << i for i in flips) for flips in
-            [(), *((i,) for i in range(BLOCK_BITS)),
-             *((i, j) for i in range(BLOCK_BITS) for j in range(i))]]
-    item_blocks = (items.select("item_id", "item_grams", "item_print",
-                                F.size("item_grams").alias("n"),
-                                F.posexplode("item_print").alias("block", "value"))
-                   .withColumn("flip", F.explode(F.array(*map(F.lit, near))))
+               .select("doc_id", F.explode(F.transform("starts", lambda s: F.struct(
+                   s["start"].alias("start"), s["n"].alias("n"),
+                   F.slice("words", s["start"] + 1, s["n"]).alias("words")))).alias("w"))
+               .select("doc_id", "w.start", "w.n", shingle_hashes("w.words", F.col("w.n")).alias("grams")))
+    windows = saved(windows, "windows")
+
+    flips = [x for x in range(1 << BLOCK_BITS) if x.bit_count() <= BLOCK_RADIUS]
+    item_blocks = (items.select("item_id", "n", F.posexplode("item_print").alias("block", "value"))
+                   .withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
                    .select("item_id", "n", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
     # Windows with the same shingles are compared once.
-    prints = windows.groupBy("n", "print", "grams").agg(F.min("start").alias("any"))
-    pairs = (prints.select("n", "print", "grams", F.posexplode("print").alias("block", "value"))
-             .join(item_blocks, ["n", "block", "value"])
-             .select("print", "grams", "item_id").distinct())
-    apart = F.aggregate(F.zip_with("print", "item_print", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda n, x: n + x)
-    alike = (pairs.join(items, "item_id").where(apart <= RADIUS)
+    prints = saved(windows.select("n", "grams").distinct().withColumn("print", fingerprint("grams")), "window-prints")
+    pairs = (prints.select("n", "grams", F.posexplode("print").alias("block", "value"))
+             .join(item_blocks, ["n", "block", "value"]).select("n", "grams", "item_id").distinct())
+    alike = (pairs.join(items.select("item_id", "n", "item_grams"), ["item_id", "n"])
              .withColumn("similarity", weighted_similarity("grams", "item_grams"))
-             .where(F.col("similarity") >= similarity).select("grams", "item_id", "similarity"))
-    return (windows.join(alike, "grams").groupBy("doc_id", "item_id")
+             .where(F.col("similarity") >= similarity).select("n", "grams", "item_id", "similarity"))
+    return (windows.join(alike, ["n", "grams"]).groupBy("doc_id", "item_id")
             .agg(F.max("similarity").alias("similarity"),
                  F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start_word")))
 

@@ -44,6 +44,22 @@ def test_benchmark_leaks(spark, documents, words):
     assert benchmark_leaks(documents(rows), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("edit", ["replaced", "inserted", "removed"])
+def test_benchmark_items_with_one_edited_word(spark, documents, words, edit):
+    items, rows = {}, []
+    for n in range(15, 60):
+        items[n] = [f"{w}{n}" for w in words(n, n)]
+        at = 0 if n % 3 == 0 else n * 5 // 9
+        new = {"replaced": ["edited"], "inserted": ["edited", items[n][at]], "removed": []}[edit]
+        leak = items[n][:at] + new + items[n][at + 1:]
+        rows.append((n, " ".join(leak if n % 2 else words(100 + n, 50) + leak + words(200 + n, 50))))
+        # Half an item is no leak.
+        rows.append((1000 + n, " ".join(words(300 + n, 50) + items[n][: n // 2] + words(400 + n, 50))))
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents(rows), bench).collect()}
+    assert got == {(n, n) for n in items}
+
+
 def test_mix_reaches_its_targets(documents, words):
     rows = [(i, " ".join(words(i, 20 + i % 90)), "abc"[i % 3] if i % 10 else None) for i in range(1, 600)]
     rows += [(1000, None, "a"), (1001, "", "empty"), (1002, " \t\n", "b")]
@@ -199,3 +215,18 @@ def test_pipeline_stages_take_effect(spark, request, folder, tmp_path):
     assert docs.columns == [*columns, "shard", "slot"]
     assert docs.select(*columns).exceptAll(before).isEmpty()
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_one_pseudonym_for_every_spelling_of_a_number(documents):
+    # Made-up card and phone numbers.
+    spellings = [["4539 1488 0343 6467", "4539148803436467", "4539-1488-0343-6467"],
+                 ["+49 30 1234567", "+49301234567", "0049 30 1234567", "+49 (30) 123-45-67"],
+                 ["+1 (555) 010-4477", "+1 555 010 4477", "+15550104477"]]
+    rows = [(10 * n + i, value) for n, values in enumerate(spellings) for i, value in enumerate(values)]
+    df = documents(rows).withColumnsRenamed({"size": "found", "component": "_new"})
+    out = pseudonymise(df, "k")
+    assert out.columns == [*df.columns, "n_replaced"]
+    new = {r["doc_id"]: r["text"] for r in out.collect()}
+    for n, values in enumerate(spellings):
+        digits = {re.sub(r"\D", "", re.sub("^00", "", new[10 * n + i])) for i in range(len(values))}
+        assert len(digits) == 1 and digits != {re.sub(r"\D", "", values[0])}, (values, digits)
