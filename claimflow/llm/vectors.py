@@ -2,14 +2,18 @@
 
 Vectors are scaled to length 1 and rotated at random. Two vectors whose
 squared distance is within a budget stay within an equal part of the budget in
-at least one block of coordinates. Each block is range-joined on its own: the
-first coordinates deal vectors to cells, and a vector also visits the lower
-cells that its range reaches. Inside tasks, blocks are compared as matrices;
-pairs that pass are verified on the whole vectors.
+at least one block of coordinates. Each block is range-joined on its own. The
+signs of its first coordinates, more of them the more vectors there are, deal
+vectors to cells. Where two vectors within the budget lie in different cells,
+the coordinates that differ in sign add up to at most half the budget, squared,
+for one of the two: that one also visits the other's cell. Inside tasks, blocks
+are compared as matrices; pairs that pass are verified on the whole vectors.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +23,9 @@ from claimflow.llm.tables import connected_components, read_table, saved
 
 COSINE = 0.95
 BLOCKS = 4
-CELL_COORDINATES = 2
-TILE_ROWS = 2048
+CELL_ROWS = 4096  # vectors that a cell should hold, and most that a task compares ...
+TILE_ROWS = 16384  # ... with at most so many of the cell and its visitors
+PRODUCTS = 1 << 23  # numbers in memory at once when blocks are compared
 SLACK = 1e-6  # beyond any rounding of the filters; the verification has none
 
 
@@ -38,33 +43,39 @@ def _edges(size: int) -> list[int]:
     return [size * i // BLOCKS for i in range(BLOCKS + 1)]
 
 
-def _cells(cosine: float):
-    """Cells of each vector in each block: its own, and lower ones it reaches (`visits`)."""
-    reach = np.sqrt((2 - 2 * cosine) / BLOCKS) + SLACK
+def _signs(block: np.ndarray, signs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates of a block that make its cells, and the cell of each row."""
+    part = block[:, :signs]
+    return part, (part > 0) @ (1 << np.arange(part.shape[1]))
+
+
+def _cells(cosine: float, signs: int):
+    """Cells of each vector in each block: its own, and those within its reach (`visits`)."""
+    half = (2 - 2 * cosine) / BLOCKS / 2 + SLACK
 
     def deal(batches):
         for batch in batches:
             for size, rows in batch.groupby(batch["embedding"].map(len)):
                 x, edges = _unit(rows["embedding"]) @ rotation(size), _edges(size)
                 for block in range(BLOCKS):
-                    part = x[:, edges[block] : edges[block + 1]][:, :CELL_COORDINATES]
-                    home = np.zeros(len(x), np.int64)
+                    part, home = _signs(x[:, edges[block] : edges[block + 1]], signs)
+                    at, cell, spent = np.arange(len(x)), home, np.zeros(len(x))
                     for i in range(part.shape[1]):
-                        home |= (part[:, i] > 0).astype(np.int64) << i
-                    for cell in range(1 << part.shape[1]):
-                        near = np.ones(len(x), bool)
-                        for i in range(part.shape[1]):
-                            near &= part[:, i] > -reach if cell >> i & 1 else part[:, i] <= reach
-                        at = np.flatnonzero((home == cell) | near & (home > cell))
-                        yield pd.DataFrame({"size": size, "block": block, "cell": cell,
-                                            "visits": home[at] != cell,
-                                            "key": rows["key"].to_numpy()[at]})
+                        crossed = spent + part[at, i] ** 2
+                        fine = crossed <= half
+                        at, spent = np.append(at, at[fine]), np.append(spent, crossed[fine])
+                        cell = np.append(cell, cell[fine] ^ (1 << i))
+                    yield pd.DataFrame({"size": size, "block": block, "cell": cell,
+                                        "visits": home[at] != cell, "key": rows["key"].to_numpy()[at]})
 
     return deal
 
 
-def _compare(cosine: float):
-    """Links between the two sides of a tile: per vector its count, and a forest of them."""
+def _compare(cosine: float, signs: int):
+    """Links between the vectors of a cell (side 0) and these and its visitors (side 1).
+
+    Gives per vector the number of its links, and a forest of them.
+    """
     budget = (2 - 2 * cosine) / BLOCKS
 
     def within(a: np.ndarray, b: np.ndarray, edges: list[int]) -> np.ndarray:
@@ -82,34 +93,42 @@ def _compare(cosine: float):
             exact_a, exact_b = _unit(first["embedding"]), _unit(second["embedding"])
             a, b = exact_a @ turn, exact_b @ turn
             keys_a, keys_b = first["key"].to_numpy(), second["key"].to_numpy()
-            visits_a, visits_b = first["visits"].to_numpy(), second["visits"].to_numpy()
+            n_a, n_b = first["copies"].to_numpy(), second["copies"].to_numpy()
+            visits = second["visits"].to_numpy()
             mine = slice(edges[block], edges[block + 1])
-            x, y = a[:, mine].astype(np.float32), b[:, mine].astype(np.float32)
-            limit = ((x * x).sum(1)[:, None] + (y * y).sum(1) - np.float32(budget + 1e-4)) / 2
-            i, j = np.nonzero(x @ y.T >= limit)
-            # Two visitors meet in another cell, and a tile against itself has each pair twice.
-            fine = ~(visits_a[i] & visits_b[j])
-            if bool(rows["same"].iloc[0]):
-                fine &= keys_a[i] < keys_b[j]
-            i, j = i[fine], j[fine]
-            for at in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
-                p, q = i[at], j[at]
-                near = (exact_a[p] * exact_b[q]).sum(1) >= cosine
-                p, q = p[near], q[near]
-                # The first block within its budget counts the pair, other blocks leave it out.
-                own = within(a[p], b[q], edges).argmax(1) == block
-                p, q = p[own], q[own]
-                n_a, n_b = first["copies"].to_numpy(), second["copies"].to_numpy()
-                for keys, k, n in ((keys_a, p, n_b[q]), (keys_b, q, n_a[p])):
-                    total = np.bincount(k, n, len(keys)).astype(np.int64)
-                    found = np.flatnonzero(total)
-                    out["key"].append(keys[found])
-                    out["copies"].append(total[found])
-                    out["to"].append(np.full(len(found), -1))
-                tree = _forest(keys_a[p], keys_b[q])
-                out["key"].append(tree[:, 0])
-                out["copies"].append(np.zeros(len(tree), np.int64))
-                out["to"].append(tree[:, 1])
+            (signs_a, cell_a), (signs_b, cell_b) = _signs(a[:, mine], signs), _signs(b[:, mine], signs)
+            # With a column each for the squares, one product tells how far a pair is beyond the budget.
+            x, y = a[:, mine], b[:, mine]
+            x = np.column_stack([x, (budget + 1e-4 - (x * x).sum(1)) / 2, np.ones(len(x))]).astype(np.float32)
+            y = np.column_stack([y, np.ones(len(y)), -(y * y).sum(1) / 2]).astype(np.float32)
+            step = max(PRODUCTS // len(y), 1)
+            for start in range(0, len(x), step):
+                i, j = np.divmod(np.flatnonzero(x[start : start + step] @ y.T >= 0), len(y))
+                i += start
+                for at in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
+                    p, q = i[at], j[at]
+                    # Two vectors of the cell meet twice. Of two that visit each other, the one
+                    # that crosses less counts as the visitor.
+                    crossed = (cell_a[p] ^ cell_b[q])[:, None] >> np.arange(signs_a.shape[1]) & 1
+                    here, there = ((s ** 2 * crossed).sum(1) for s in (signs_a[p], signs_b[q]))
+                    smaller = keys_a[p] < keys_b[q]
+                    fine = np.where(visits[q], (there < here) | (there == here) & smaller, smaller)
+                    p, q = p[fine], q[fine]
+                    near = (exact_a[p] * exact_b[q]).sum(1) >= cosine
+                    p, q = p[near], q[near]
+                    # The first block within its budget counts the pair, other blocks leave it out.
+                    own = within(a[p], b[q], edges).argmax(1) == block
+                    p, q = p[own], q[own]
+                    for keys, k, n in ((keys_a, p, n_b[q]), (keys_b, q, n_a[p])):
+                        total = np.bincount(k, n, len(keys)).astype(np.int64)
+                        found = np.flatnonzero(total)
+                        out["key"].append(keys[found])
+                        out["copies"].append(total[found])
+                        out["to"].append(np.full(len(found), -1))
+                    tree = _forest(keys_a[p], keys_b[q])
+                    out["key"].append(tree[:, 0])
+                    out["copies"].append(np.zeros(len(tree), np.int64))
+                    out["to"].append(tree[:, 1])
         return pd.DataFrame({k: np.concatenate([np.empty(0, np.int64), *v]).astype(np.int64)
                              for k, v in out.items()})
 
@@ -150,23 +169,25 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = saved(rows.where("key IS NOT NULL").groupBy("key")
                      .agg(F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies"),
                           F.min("vec_id").alias("first_id")), "distinct-vectors")
+    signs = math.ceil(math.log2(max(distinct.count() / CELL_ROWS, 1)))
     placed = saved(distinct.select("key", "embedding").mapInPandas(
-        _cells(cosine), "size int, block int, cell int, visits boolean, key long"), "vector-cells")
+        _cells(cosine, signs), "size int, block int, cell int, visits boolean, key long"), "vector-cells")
     cell = ["size", "block", "cell"]
-    tiles = F.ceil(F.col("n") / TILE_ROWS).cast("int")
-    # Every vector of a cell goes to the tiles that compare its part with each part.
-    counts = placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).withColumn("parts", tiles)
-    mine = F.pmod(F.col("key"), F.col("parts")).cast("int")
-    pairs = (placed.join(F.broadcast(counts), cell).withColumn("part", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("side", F.explode(F.when(F.col("part") == F.col("other"), F.array(F.lit(0), F.lit(1)))
-                                           .when(F.col("part") < F.col("other"), F.array(F.lit(0)))
-                                           .otherwise(F.array(F.lit(1)))))
-             .select(*cell, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     (F.col("part") == F.col("other")).alias("same"), "side", "visits", "key")
-             .join(distinct, "key"))
-    found = saved(pairs.groupBy(*cell, "low", "high").applyInPandas(
-        _compare(cosine), "key long, copies long, to long"), "vector-links")
+    parts = lambda n, most: F.ceil(n / most).cast("int")
+    counts = (placed.groupBy(*cell).agg(F.count_if(~F.col("visits")).alias("own"), F.count(F.lit(1)).alias("n"))
+              .where("own > 0").select(*cell, parts(F.col("own"), CELL_ROWS).alias("rows"),
+                                       parts(F.col("n"), TILE_ROWS).alias("columns")))
+    # Each part of a cell's own vectors meets each part of them and the visitors.
+    places = lambda side, row, column: F.struct(F.lit(side).alias("side"), row.cast("int").alias("row"),
+                                                column.cast("int").alias("column"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = F.transform(every("columns"), lambda c: places(0, F.pmod("key", "rows"), c))
+    met = F.transform(every("rows"), lambda r: places(1, r, F.pmod("key", "columns")))
+    pairs = (placed.join(F.broadcast(counts), cell)
+             .withColumn("place", F.explode(F.when(F.col("visits"), met).otherwise(F.concat(own, met))))
+             .select(*cell, "place.*", "visits", "key").join(distinct, "key"))
+    found = saved(pairs.groupBy(*cell, "row", "column").applyInPandas(
+        _compare(cosine, signs), "key long, copies long, to long"), "vector-links")
     links = found.where("to = -1").groupBy("key").agg(F.sum("copies").alias("linked"))
     ids = distinct.select("key", "first_id")
     edges = (found.where("to != -1").join(ids, "key")

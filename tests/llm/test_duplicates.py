@@ -3,7 +3,9 @@
 import itertools
 
 import numpy as np
+import pytest
 
+from claimflow.llm import vectors
 from claimflow.llm.lines import line_groups
 from claimflow.llm.near_documents import aligned_share, banded_matches, near_document_classes, order_sketches
 from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
@@ -176,7 +178,10 @@ def test_alike_stretches_reach_as_far_as_they_are_similar():
     assert alike_stretches(a, a + np.uint64(1000), 0.8) == []
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("cell_rows, tile_rows", [(4096, 16384), (20, 90)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, cell_rows, tile_rows):
+    monkeypatch.setattr(vectors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(vectors, "TILE_ROWS", tile_rows)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
     x = centres[rng.integers(0, 30, 400)] + rng.normal(scale=0.22, size=(400, 16))
@@ -196,6 +201,7 @@ def test_vector_links_equal_brute_force(spark):
         assert (got[i]["n_links"], got[i]["component_id"]) == (link[i].sum() - 1, component[i])
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
                for i in range(1000, 1007))
+    assert vector_links(df.limit(0)).count() == 0
 
 
 def test_shingles_of_short_texts():
