@@ -155,6 +155,27 @@ def test_shared_passages(documents, words):
     assert (got[5]["first_word"], got[5]["last_word"]) == (0, 229)
 
 
+def test_passages_of_which_earlier_documents_quote_a_part(documents, words):
+    rows = []
+    for i in range(60):
+        passage, around = words(500 + i, 50), lambda n, i=i: words(1000 + 10 * i + n, 40)
+        part = passage[:30 + i // 4] if i % 2 else passage[20 - i // 4:]
+        rows += [(3 * i, " ".join(around(0) + part + around(1))),
+                 (3 * i + 1, " ".join(around(2) + passage + around(3))),
+                 (3 * i + 2, " ".join(around(4) + around(5) + passage + around(6)))]
+    # Brute force: every run of 50 words and the first document that has it.
+    first, expected = {}, set()
+    for doc_id, text in rows:
+        text = text.split()
+        for at in range(len(text) - 49):
+            owner = first.setdefault(tuple(text[at:at + 50]), doc_id)
+            if owner != doc_id:
+                expected.add((doc_id, owner))
+    got = {(r["doc_id"], r["like_doc_id"]) for r in shared_passages(documents(rows)).collect()}
+    assert len(expected) == 60
+    assert expected <= got
+
+
 def test_passages_with_an_inserted_or_a_removed_word(documents, words):
     passage = words(12, 60)
     within = lambda seed, mid: " ".join(words(seed, 100) + mid + words(seed + 1, 80))
