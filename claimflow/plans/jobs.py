@@ -23,6 +23,8 @@ from claimflow.operators import reports as R
 from claimflow.operators import staging as T
 from claimflow.operators import utilization as U
 from claimflow.operators import violations as V
+from claimflow.operators.hazards import hazard_ratios
+from claimflow.operators.matching import nearest_controls
 from claimflow.plans import study as S
 from claimflow.sources import raw as RAW
 from claimflow.sources.sinks import (
@@ -464,14 +466,58 @@ def follow_up_time(spark: SparkSession, release_dir: str) -> DataFrame:
     return O.follow_up_time(final, O.first_event_dates(final, staged["stg_inpatient"]))
 
 
+def _followed(final: DataFrame, inpatient: DataFrame) -> DataFrame:
+    """The final cohort with `day`, the last day followed, and whether it ended in an admission."""
+    return (final.join(O.first_event_dates(final, inpatient), ["bene_id", "index_dt"], "left")
+            .withColumn("day", O.days_followed_col())
+            .withColumn("admitted", F.coalesce(F.datediff("first_admit_dt", "index_dt") == F.col("day"), F.lit(False))))
+
+
 def admission_free_curve(spark: SparkSession, release_dir: str) -> DataFrame:
     """Share of the final cohort not yet admitted to hospital, by day after the diagnosis."""
     staged, final = _final_step(spark, release_dir)
-    followed = (final.join(O.first_event_dates(final, staged["stg_inpatient"]), ["bene_id", "index_dt"], "left")
-                .select("bene_id", "first_admit_dt", O.days_followed_col().alias("day"),
-                        F.coalesce(F.datediff("first_admit_dt", "index_dt") == O.days_followed_col(), F.lit(False))
-                        .alias("admitted")).distinct())
-    return O.event_free_curve(followed).orderBy("day")
+    persons = _followed(final, staged["stg_inpatient"]).select("bene_id", "first_admit_dt", "day", "admitted")
+    return O.event_free_curve(persons.distinct()).orderBy("day")
+
+
+def admission_hazard_ratios(spark: SparkSession, release_dir: str) -> DataFrame:
+    """How age, sex and comorbidity change the rate of a first admission after the diagnosis."""
+    staged, final = _final_step(spark, release_dir)
+    score = S.final_cohort_outputs(spark, staged, final)["charlson"].select("bene_id", "charlson_index")
+    persons = (_followed(final, staged["stg_inpatient"]).join(score, "bene_id", "left")
+               .select("bene_id", "first_admit_dt", "day", F.col("admitted").alias("event"),
+                       O.age_at_index_col().alias("age_at_index"),
+                       F.coalesce(F.col("sex") == "F", F.lit(False)).cast("int").alias("female"),
+                       F.coalesce("charlson_index", F.lit(0)).alias("charlson_index")).distinct())
+    return hazard_ratios(persons, ["age_at_index", "female", "charlson_index"])
+
+
+def matched_control_study(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Newly diagnosed persons and four similar persons without depression each, with one-year outcomes.
+
+    Sizes, ages, admissions and deaths of both groups are written as a report.
+    """
+    staged, final = _final_step(spark, release_dir)
+    persons = require_fee_for_service(spark, release_dir).groupBy("bene_id").agg(
+        *[F.min(c).alias(c) for c in ("birth_dt", "sex", "death_dt")]).checkpoint()
+    diagnosed = (C.code_set_rows(_claims_diagnoses(spark, release_dir, C.DEPRESSION_PREFIXES))
+                 .groupBy("bene_id").agg(F.min("dx_dt").alias("first_dx_dt")))
+    possible = persons.join(diagnosed, "bene_id", "left").select(
+        "bene_id", "sex", "birth_dt", F.least("first_dx_dt", F.date_add("death_dt", 1)).alias("until_dt"))
+    cases = final.select("bene_id", "index_dt").distinct().join(persons, "bene_id")
+    controls = nearest_controls(cases.withColumnRenamed("bene_id", "case_id"), possible)
+    members = (cases.select(F.col("bene_id").alias("case_id"), "bene_id", "index_dt", F.lit(True).alias("is_case"))
+               .unionByName(controls.withColumn("is_case", F.lit(False))).checkpoint())
+    outcomes = (members.join(persons, "bene_id")
+                .join(O.first_event_dates(members, staged["stg_inpatient"]), ["bene_id", "index_dt"], "left")
+                .select("case_id", "bene_id", "is_case", "index_dt",
+                        F.col("first_admit_dt").isNotNull().alias("hospitalized_1y"),
+                        O.died_within_col().alias("died_1y"), O.age_at_index_col().alias("age")).checkpoint())
+    summary = outcomes.groupBy("is_case").agg(
+        F.count(F.lit(1)).alias("persons"), F.round(F.avg("age"), 2).alias("mean_age"),
+        F.count_if("hospitalized_1y").alias("admitted"), F.count_if("died_1y").alias("died"))
+    write_reports({"matched_groups": summary}, fresh_folder(spark, "matched-groups"))
+    return outcomes.drop("age")
 
 
 def attach_year_covariates(spark: SparkSession, release_dir: str) -> DataFrame:
