@@ -9,7 +9,7 @@ from claimflow.llm import vectors
 from claimflow.llm.lines import line_groups
 from claimflow.llm.near_documents import aligned_share, banded_matches, near_document_classes, order_sketches
 from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
-from claimflow.llm.tables import connected_components
+from claimflow.llm.tables import connected_components, further_pairs
 from claimflow.llm.vectors import vector_links
 from claimflow.llm.words import shingles, word_spans
 
@@ -21,6 +21,26 @@ def test_components_of_a_chain_a_star_and_odd_links(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 160)}, 200: 200, 201: 200}
 
 
+def test_further_pairs_of_a_large_key_are_all_that_can_be_similar(spark):
+    # One key with 300 nodes that share a template of 60 parts; each has a partner with four fifths of its parts.
+    rng = np.random.default_rng(7)
+    parts = {}
+    for i in range(0, 300, 2):
+        own = rng.integers(1000, 6000, 40).tolist()
+        parts[i] = {*range(60), *own}
+        parts[i + 1] = {*range(60), *own[:31], *rng.integers(1000, 6000, 9).tolist()}
+    parts |= {300: {7000}, 301: {7000}, 302: {7000, 7001}}
+    group = {i: i - i % 10 if i < 40 else i for i in parts}
+    alike = {(a, b) for a, b in itertools.combinations(parts, 2) if group[a] != group[b]
+             and len(parts[a] & parts[b]) >= 0.8 * max(len(parts[a]), len(parts[b]))}
+    sets = spark.createDataFrame([(i, list(x)) for i, x in parts.items()], "node long, parts array<long>")
+    groups = spark.createDataFrame([(i, g) for i, g in group.items() if i < 40], "node long, component long")
+    entries = spark.createDataFrame([(1, i) for i in parts], "key long, node long")
+    found = {tuple(r) for r in further_pairs(entries, groups, lambda nodes: nodes.join(sets, "node"), 0.8).collect()}
+    assert len(alike) > 120 and alike <= found
+    assert len(found) < 3000 and all(group[a] != group[b] for a, b in found)
+
+
 def test_near_documents(spark, documents, words):
     base, other = words(1, 300), words(2, 300)
     edited = base[:50] + ["new"] + base[51:120] + base[121:]  # one word changed, one left out
