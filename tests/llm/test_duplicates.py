@@ -9,7 +9,7 @@ from claimflow.llm import vectors
 from claimflow.llm.lines import line_groups
 from claimflow.llm.near_documents import aligned_share, banded_matches, near_document_classes, order_sketches
 from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
-from claimflow.llm.tables import connected_components, further_pairs
+from claimflow.llm.tables import connected_components, further_pairs, rare_part_pairs
 from claimflow.llm.vectors import vector_links
 from claimflow.llm.words import shingles, word_spans
 
@@ -41,6 +41,21 @@ def test_further_pairs_of_a_large_key_are_all_that_can_be_similar(spark):
     assert len(found) < 3000 and all(group[a] != group[b] for a, b in found)
 
 
+def test_many_nodes_that_are_all_alike_need_few_pairs(spark):
+    # 200 nodes lack a few parts each of one set, so that nearly all their 19,900 pairs are links.
+    rng = np.random.default_rng(8)
+    sets = {i: set(rng.permutation(100)[:92].tolist()) for i in range(200)} | {200: set(range(500, 592))}
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * max(len(sets[a]), len(sets[b]))
+
+    def linked(pairs):
+        return spark.createDataFrame([(a, b) for a, b in pairs.collect() if alike(a, b)], "a long, b long")
+
+    nodes = spark.createDataFrame([(i, i, list(x)) for i, x in sets.items()], "node long, group long, parts array<long>")
+    found = rare_part_pairs(nodes, 0.8, linked)
+    assert dict(connected_components(found).collect()) == dict.fromkeys(range(200), 0)
+    assert found.count() < 4000
+
+
 def test_near_documents(spark, documents, words):
     base, other = words(1, 300), words(2, 300)
     edited = base[:50] + ["new"] + base[51:120] + base[121:]  # one word changed, one left out
