@@ -211,6 +211,24 @@ def test_passages_of_which_earlier_documents_quote_a_part(documents, words):
     assert expected <= got
 
 
+def test_edited_passages_of_which_earlier_documents_quote_a_part(documents, words):
+    # Of most passages there is one edited copy, of some there are forty, each edited elsewhere.
+    rows, expected = [], set()
+    for i in range(60):
+        passage, around = words(3000 + i, 54), lambda n, i=i: words(5000 + 100 * i + n, 40)
+        part = passage[:30 + i // 4] if i % 2 else passage[20 - i // 4:]
+        rows += [(100 * i, " ".join(around(0) + part + around(1))),
+                 (100 * i + 1, " ".join(around(2) + passage + around(3)))]
+        for n in range(2, 42 if i % 20 == 0 else 3):
+            at = 12 + (i + 7 * n) % 30
+            edited = passage[:at] + ["edited"] + passage[at + 1:]
+            rows.append((100 * i + n, " ".join(around(2 * n) + edited + around(2 * n + 1))))
+            expected.add(100 * i + n)
+    got = {r["doc_id"] for r in shared_passages(documents(rows)).collect() if r["like_doc_id"] % 100}
+    assert len(expected) == 177
+    assert expected <= got
+
+
 def test_passages_with_an_inserted_or_a_removed_word(documents, words):
     passage = words(12, 60)
     within = lambda seed, mid: " ".join(words(seed, 100) + mid + words(seed + 1, 80))
