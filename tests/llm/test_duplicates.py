@@ -8,7 +8,7 @@ import pytest
 from claimflow.llm import vectors
 from claimflow.llm.lines import line_groups
 from claimflow.llm.near_documents import aligned_share, banded_matches, near_document_classes, order_sketches
-from claimflow.llm.passages import alike_stretches, compact_windows, shared_passages
+from claimflow.llm.passages import RUN, _places, _texts_of, _within, alike_stretches, compact_windows, shared_passages
 from claimflow.llm.tables import connected_components, further_pairs, rare_part_pairs
 from claimflow.llm.vectors import vector_links
 from claimflow.llm.words import shingles, word_spans
@@ -179,6 +179,30 @@ def test_compact_windows_equal_brute_force():
         assert sorted(zip(*(x.tolist() for x in compact_windows(ranks, 5)))) == sorted(want)
 
 
+def test_marked_runs_and_their_shingles_equal_brute_force():
+    rng = np.random.default_rng(2)
+    for n in (0, 1, 50, 400):
+        begins = rng.integers(0, n + 5, 6).astype(np.int32)
+        ends = begins + rng.integers(1, 30, 6).astype(np.int32)
+        passages = [{"first_word": 20, "last_word": 90}]
+        wanted, covered = _places(n, begins, ends, passages, 3)
+        assert wanted.tolist() == [any(a <= i < b for a, b in zip(begins, ends, strict=True)) for i in range(n)]
+        assert covered.tolist() == [17 <= i <= 44 for i in range(n)]
+        if n:
+            assert _within(wanted).tolist() == [wanted[max(i - RUN + 1, 0) : i + 1].any() for i in range(n + RUN - 1)]
+
+
+def test_only_texts_that_are_asked_for_are_shuffled(spark, documents, tmp_path):
+    spark.createDataFrame([(2, 0), (2, 1), (5, 0)], "doc_id long, part int").write.parquet(str(tmp_path / "asked"))
+    docs = documents([(i, f"text {i}") for i in range(9)]).select("doc_id", "text")
+    got = _texts_of(docs, spark.read.parquet(str(tmp_path / "asked")))
+    assert sorted(map(tuple, got.select("doc_id", "part", "text").collect())) == [
+        (2, 0, "text 2"), (2, 1, "text 2"), (5, 0, "text 5")]
+    # The plan is printed from its end to its start: the texts are picked before they are joined.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Join LeftSemi")
+
+
 def test_shared_passages(documents, words):
     passage = words(11, 70)
     text = lambda seed: " ".join(words(seed, 100) + passage + words(seed + 1, 60))
